@@ -12,11 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starloom.plans import approx, audits, consolidation, hierarchy, reports, sales_analysis
 from starloom.plans.star import Star, build_star, distinct_dates as _distinct_dates
-from starloom.sources.extract import Sources, read_sources
+from starloom.sources.extract import Sources, read_folder
 
 
 def sources(spark: SparkSession, source_dir: str, use_legacy: bool = True) -> Sources:
-    return read_sources(spark, source_dir, use_legacy=use_legacy)
+    return read_folder(spark, source_dir, use_legacy=use_legacy)
 
 
 def star(spark: SparkSession, source_dir: str) -> Star:

@@ -17,7 +17,9 @@ def conform(df: DataFrame, renames: dict[str, str], columns: list[str] | T.Struc
     applicable = {present[old.lower()]: new for old, new in renames.items() if old.lower() in present}
     renamed = df.withColumnsRenamed(applicable) if applicable else df
     if isinstance(columns, T.StructType):
-        return renamed.select(*[F.col(f"`{f.name}`").cast(f.dataType).alias(f.name)
+        have = {f.name.lower(): f.dataType for f in renamed.schema.fields}
+        return renamed.select(*[F.col(f"`{f.name}`") if have.get(f.name.lower()) == f.dataType
+                                else F.col(f"`{f.name}`").cast(f.dataType).alias(f.name)
                                 for f in columns.fields])
     return renamed.select(*[F.col(f"`{c}`") for c in columns])
 

@@ -20,7 +20,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from starloom.functions import full_name, month_labels, shipping_label
+from starloom.functions import (date_key_to_date, date_names, date_parts, full_name, month_labels,
+                                shipping_label)
 from starloom.operators import compare_measures, join_dimension, share_of_total, top_n, top_n_per_group
 from starloom.plans.star import Star
 
@@ -37,9 +38,22 @@ def avg_order_value():
     return F.avg("SalesAmount").cast("double").alias("AvgOrderValue")
 
 
+def date_attributes(key: str = "OrderDateKey") -> dict:
+    """DimDate's attribute columns computed from a yyyyMMdd key."""
+    day = date_key_to_date(key)
+    return {"DateKey": F.col(key), "Date": day, **date_parts(day), **date_names(day)}
+
+
 def with_dates(star: Star, fact: DataFrame | None = None) -> DataFrame:
-    """Fact rows joined to DimDate on OrderDateKey."""
+    """Fact rows joined to DimDate on OrderDateKey (inner: null keys drop out).
+
+    When the star's DimDate was built from the same headers as its fact, every non-null key
+    has exactly one DimDate row, so the join is the same as computing the date attributes from
+    the key; that avoids scanning the headers a second time and a join.
+    """
     fact = star.fact if fact is None else fact
+    if star.dates_cover_fact:
+        return fact.where(F.col("OrderDateKey").isNotNull()).withColumns(date_attributes())
     return join_dimension(fact, star.date, "OrderDateKey", "DateKey")
 
 

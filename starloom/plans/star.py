@@ -6,8 +6,6 @@ report that needs the fact and one dimension computes just those.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -98,41 +96,61 @@ def fact_sales(lines: DataFrame, orders: DataFrame) -> DataFrame:
     )
 
 
-@dataclass
+STAR_FIELDS = {"date": "DimDate", "customers": "DimCustomers", "products": "DimProducts",
+               "employees": "DimEmployees", "shippers": "DimShippers", "suppliers": "DimSuppliers",
+               "fact": "FactSales"}
+
+
 class Star:
-    """The star tables, as lazy DataFrames."""
+    """The star tables as DataFrames, each built on first use.
 
-    date: DataFrame
-    customers: DataFrame
-    products: DataFrame
-    employees: DataFrame
-    shippers: DataFrame
-    suppliers: DataFrame
-    fact: DataFrame
+    A table is given either as a DataFrame or as a function that builds it; a report that needs
+    only the fact and DimDate never builds the other plans.
+    """
+
+    def __init__(self, dates_cover_fact: bool = False, **tables):
+        unknown = set(tables) - set(STAR_FIELDS)
+        if unknown:
+            raise TypeError(f"unknown star tables: {sorted(unknown)}")
+        self._given = tables
+        self._built: dict[str, DataFrame] = {}
+        # True when DimDate was built from the very headers the fact was built from, so every
+        # non-null OrderDateKey of the fact has exactly one DimDate row.
+        self.dates_cover_fact = dates_cover_fact
+
+    def __getattr__(self, field: str) -> DataFrame:
+        if field.startswith("_") or field not in STAR_FIELDS:
+            raise AttributeError(field)
+        if field not in self._built:
+            value = self._given[field]
+            self._built[field] = value() if callable(value) else value
+        return self._built[field]
 
     def tables(self) -> dict[str, DataFrame]:
-        return {"DimDate": self.date, "DimCustomers": self.customers, "DimProducts": self.products,
-                "DimEmployees": self.employees, "DimShippers": self.shippers,
-                "DimSuppliers": self.suppliers, "FactSales": self.fact}
+        return {name: getattr(self, field) for field, name in STAR_FIELDS.items()}
 
     @classmethod
     def from_tables(cls, tables: dict[str, DataFrame]) -> "Star":
-        return cls(tables["DimDate"], tables["DimCustomers"], tables["DimProducts"],
-                   tables["DimEmployees"], tables["DimShippers"], tables["DimSuppliers"],
-                   tables["FactSales"])
+        return cls(**{field: tables[name] for field, name in STAR_FIELDS.items()})
 
 
 def build_star(sources: Sources) -> Star:
-    """All star tables from the extracted sources (nothing runs until an action)."""
-    orders = consolidation.union_orders(sources)
-    lines = consolidation.consolidate_order_lines(sources)
+    """All star tables from the extracted sources; plans are built when first used."""
+    memo: dict[str, DataFrame] = {}
+
+    def orders() -> DataFrame:
+        if "orders" not in memo:
+            memo["orders"] = consolidation.union_orders(sources)
+        return memo["orders"]
+
     return Star(
-        date=dim_date(orders),
-        customers=dim_customers(consolidation.consolidate_customers(sources)),
-        products=dim_products(consolidation.consolidate_products(sources),
-                              sources.primary["categories"]),
-        employees=dim_employees(sources.primary["employees"]),
-        shippers=dim_shippers(sources.primary["shippers"]),
-        suppliers=dim_suppliers(consolidation.consolidate_suppliers(sources)),
-        fact=fact_sales(lines, orders),
+        dates_cover_fact=True,
+        date=lambda: dim_date(orders()),
+        customers=lambda: dim_customers(consolidation.consolidate_customers(sources)),
+        products=lambda: dim_products(consolidation.consolidate_products(sources),
+                                      sources.primary["categories"]),
+        employees=lambda: dim_employees(sources.primary["employees"]),
+        shippers=lambda: dim_shippers(sources.primary["shippers"]),
+        suppliers=lambda: dim_suppliers(consolidation.consolidate_suppliers(sources)),
+        fact=lambda: fact_sales(consolidation.consolidate_order_lines(sources), orders()),
     )

@@ -111,6 +111,34 @@ def extract_optional(spark: SparkSession, source: TableSource | None, roles: lis
         return {}
 
 
+def _source_signature(spark: SparkSession, root: str) -> tuple | None:
+    from starloom.sources.tables import _file_signature
+    sig = []
+    for name in list(PRIMARY_TABLES.values()) + list(LEGACY_TABLES.values()):
+        sig.append(_file_signature(spark, f"{root.rstrip('/')}/{name}.parquet"))
+    return tuple(sig)
+
+
+# Extracted sources per (session, folder, use_legacy), reused while no file changed.
+_SOURCES_CACHE: dict[tuple, tuple[tuple, Sources]] = {}
+
+
+def read_folder(spark: SparkSession, root: str, use_legacy: bool = True) -> Sources:
+    """``read_sources`` for a folder of Parquet tables, reusing the plans of unchanged files.
+
+    Building the per-table DataFrames costs driver round trips; several jobs over the same
+    folder in one session share them. Any change of a file's time or size reads it again.
+    """
+    key = (id(spark), root, use_legacy)
+    signature = _source_signature(spark, root)
+    hit = _SOURCES_CACHE.get(key)
+    if hit is not None and hit[0] == signature:
+        return Sources(dict(hit[1].primary), dict(hit[1].legacy))
+    sources = read_sources(spark, root, use_legacy=use_legacy)
+    _SOURCES_CACHE[key] = (signature, sources)
+    return Sources(dict(sources.primary), dict(sources.legacy))
+
+
 def read_sources(spark: SparkSession, primary: TableSource | str,
                  legacy: TableSource | str | None = None, use_legacy: bool = True) -> Sources:
     """Extract both sources. A folder path means Parquet files named after the default tables."""

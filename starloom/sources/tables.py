@@ -10,7 +10,7 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starloom.session import exists, path_join
+from starloom.session import path_join
 
 # Physical table names of the primary order database, by role.
 PRIMARY_TABLES = {
@@ -38,6 +38,22 @@ class MissingTableError(RuntimeError):
     """A source table could not be found or read."""
 
 
+# Schemas of file tables already read in this process, by (path, modification time, size).
+# Spark infers a Parquet schema with a small job per read; reusing a known schema for an
+# unchanged file skips it, and a changed file (new time or size) is inferred again.
+_SCHEMA_CACHE: dict[tuple[str, int, int], object] = {}
+
+
+def _file_signature(spark: SparkSession, path: str) -> tuple[str, int, int] | None:
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(hpath):
+        return None
+    status = fs.getFileStatus(hpath)
+    return (path, int(status.getModificationTime()), int(status.getLen()))
+
+
 class TableSource:
     """A database-like source of named tables."""
 
@@ -72,10 +88,17 @@ class FileSource(TableSource):
         if role not in self.tables:
             raise MissingTableError(f"no table for role {role!r} in {self.root}")
         path = self.path(role)
-        if not exists(spark, path):
+        signature = _file_signature(spark, path)
+        if signature is None:
             raise MissingTableError(f"table {self.tables[role]!r} not found at {path}")
+        reader = spark.read.format(self.fmt).options(**self.options)
+        known = _SCHEMA_CACHE.get(signature)
         try:
-            return spark.read.format(self.fmt).options(**self.options).load(path)
+            if known is not None:
+                return reader.schema(known).load(path)
+            df = reader.load(path)
+            _SCHEMA_CACHE[signature] = df.schema
+            return df
         except Exception as exc:  # analysis errors, unreadable files
             raise MissingTableError(f"table {self.tables[role]!r} unreadable: {exc}") from exc
 
