@@ -6,11 +6,11 @@ Steps:
    (all or nothing; an unreadable table switches the run to the primary source alone, logged);
 2. consolidate; the consolidated order lines and headers feed both the raw zone and the fact,
    so they are persisted for the run instead of being computed twice;
-3. write the raw zone (one CSV folder per consolidated table, failures isolated);
-4. stage the fact in the warehouse (the one large computation, written once);
-5. replace the six dimensions, each on its own;
-6. write the clean zone from the dimensions and the staged fact;
-7. publish the fact in one step.
+3. concurrently: write the raw zone (one CSV folder per consolidated table), replace each of the
+   six dimensions, and stage the fact in the warehouse; every table's failure is isolated, except
+   that a failed fact stops the run before anything is published;
+4. write the clean zone from the loaded dimensions and the staged fact;
+5. publish the fact in one step.
 
 Every write replaces its target, so rerunning after a stop at any point ends in the same state as
 one clean run; the fact becomes visible only once complete.
@@ -29,7 +29,7 @@ from starloom.plans import consolidation
 from starloom.plans.star import Star, dim_customers, dim_date, dim_employees, dim_products, \
     dim_shippers, dim_suppliers, fact_sales
 from starloom.session import path_join
-from starloom.sources.csv_zone import write_zone
+from starloom.sources.csv_zone import run_isolated, write_table, write_zone
 from starloom.sources.extract import Sources, extract, extract_optional
 from starloom.sources.tables import TableSource
 from starloom.sources.warehouse import STAGING, Warehouse
@@ -88,31 +88,44 @@ def extract_sources(spark: SparkSession, primary: TableSource, legacy: TableSour
 
 
 def run_etl(spark: SparkSession, primary: TableSource, legacy: TableSource | None,
-            warehouse: Warehouse, raw_dir: str | None = None, clean_dir: str | None = None) -> DataFrame:
-    """Run the whole load; returns (TableName, RowCount) of each loaded star table."""
+            warehouse: Warehouse, raw_dir: str | None = None, clean_dir: str | None = None,
+            parallel: int = 4) -> DataFrame:
+    """Run the whole load; returns (TableName, RowCount) of each loaded star table.
+
+    The consolidated headers and lines are materialised once (persisted, so a lost executor
+    recomputes only its partitions); the raw zone, the six dimensions and the fact staging then
+    run as concurrent Spark jobs. The fact is published last, after the clean zone is written from
+    the loaded dimensions and the staged fact.
+    """
     sources = extract_sources(spark, primary, legacy)
     orders = consolidation.union_orders(sources).persist(StorageLevel.MEMORY_AND_DISK)
     lines = consolidation.consolidate_order_lines(sources).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        if raw_dir:
-            export_raw(spark, sources, raw_dir, orders, lines)
-        fact_rows = warehouse.stage("FactSales", fact_sales(lines, orders))
-    finally:
-        lines.unpersist()
-    try:
+        orders.count()
+        lines.count()
         dims = star_dimensions(sources, orders)
-        dim_status = warehouse.load_dimensions(dims).collect()
+        tasks = {f"raw:{name}": (lambda df=df, name=name: write_table(df, path_join(raw_dir, name)))
+                 for name, df in (raw_zone_tables(sources, orders, lines).items() if raw_dir else [])
+                 if df is not None}
+        tasks.update({f"dim:{name}": (lambda df=df, name=name: warehouse.replace(name, df))
+                      for name, df in dims.items()})
+        tasks["fact"] = lambda: warehouse.stage("FactSales", fact_sales(lines, orders))
+        results = dict(run_isolated(tasks, parallel))
     finally:
+        lines.unpersist()
         orders.unpersist()
+    fact_rows = results.pop("fact")
+    if fact_rows is None:
+        raise RuntimeError("staging the fact failed; the published FactSales is unchanged")
     if clean_dir:
         staged = spark.read.schema(schemas.FACT_SALES).parquet(
             path_join(warehouse.table_dir("FactSales"), STAGING))
-        loaded = {name: warehouse.read(name) for name in dims if warehouse.is_loaded(name)}
-        tables = {name: loaded.get(name) for name in CLEAN_TABLES if name != "FactSales"}
+        tables = {name: warehouse.read(name) for name in CLEAN_TABLES
+                  if name != "FactSales" and warehouse.is_loaded(name)}
         tables["FactSales"] = staged
-        write_zone(spark, {k: v for k, v in tables.items() if v is not None}, clean_dir)
+        write_zone(spark, tables, clean_dir, parallel)
     warehouse.publish("FactSales")
-    rows = [(r["TableName"], r["RowCount"]) for r in dim_status] + [("FactSales", fact_rows)]
+    rows = [(name, results.get(f"dim:{name}")) for name in dims] + [("FactSales", fact_rows)]
     return spark.createDataFrame(rows, "TableName string, RowCount bigint")
 
 

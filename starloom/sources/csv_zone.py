@@ -10,6 +10,8 @@ not stop the others. Row counts come from an observation on the write itself, no
 from __future__ import annotations
 
 import logging
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -53,18 +55,32 @@ def write_table(df: DataFrame, path: str) -> int:
     return int(obs.get["rows"])
 
 
-def write_zone(spark: SparkSession, tables: dict[str, DataFrame | None], out_dir: str) -> DataFrame:
-    """Write each table to ``<out_dir>/<name>``; returns (TableName, RowCount), null on failure."""
-    status = []
-    for name, df in tables.items():
-        if df is None:
-            continue
+def run_isolated(tasks: dict[str, Callable[[], int]], parallel: int = 4) -> list[tuple[str, int | None]]:
+    """Run independent table jobs, at most ``parallel`` at a time; a failure yields None for that table.
+
+    Spark accepts jobs from several driver threads, so small tables do not wait for each other and
+    the cluster stays busy while one large table is written.
+    """
+    def attempt(name: str, task: Callable[[], int]) -> tuple[str, int | None]:
         try:
-            status.append((name, write_table(df, path_join(out_dir, name))))
+            return name, task()
         except Exception as exc:
-            log.error("writing %s failed: %s", name, exc)
-            status.append((name, None))
-    return spark.createDataFrame(status, STATUS_SCHEMA)
+            log.error("%s failed: %s", name, exc)
+            return name, None
+
+    if parallel <= 1 or len(tasks) <= 1:
+        return [attempt(name, task) for name, task in tasks.items()]
+    with ThreadPoolExecutor(max_workers=parallel) as pool:
+        futures = [pool.submit(attempt, name, task) for name, task in tasks.items()]
+        return [f.result() for f in futures]
+
+
+def write_zone(spark: SparkSession, tables: dict[str, DataFrame | None], out_dir: str,
+               parallel: int = 4) -> DataFrame:
+    """Write each table to ``<out_dir>/<name>``; returns (TableName, RowCount), null on failure."""
+    tasks = {name: (lambda df=df, name=name: write_table(df, path_join(out_dir, name)))
+             for name, df in tables.items() if df is not None}
+    return spark.createDataFrame(run_isolated(tasks, parallel), STATUS_SCHEMA)
 
 
 def read_table(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:

@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from starloom import schemas
+from starloom.sources.csv_zone import run_isolated
 from starloom.session import exists, list_dir, path_join, touch
 
 log = logging.getLogger(__name__)
@@ -45,7 +46,7 @@ class Warehouse:
     root: str
 
     def _spark(self) -> SparkSession:
-        return SparkSession.getActiveSession()
+        return SparkSession.getActiveSession() or SparkSession.builder.getOrCreate()
 
     def table_dir(self, name: str) -> str:
         return path_join(self.root, name)
@@ -98,16 +99,11 @@ class Warehouse:
         self.publish(name)
         return rows
 
-    def load_dimensions(self, dims: dict[str, DataFrame]) -> DataFrame:
+    def load_dimensions(self, dims: dict[str, DataFrame], parallel: int = 4) -> DataFrame:
         """Replace each dimension on its own; a failed table gets a null RowCount."""
-        status = []
-        for name, df in dims.items():
-            try:
-                status.append((name, self.replace(name, df)))
-            except Exception as exc:
-                log.error("loading %s failed: %s", name, exc)
-                status.append((name, None))
-        return self._spark().createDataFrame(status, STATUS_SCHEMA)
+        spark = self._spark()
+        tasks = {name: (lambda df=df, name=name: self.replace(name, df)) for name, df in dims.items()}
+        return spark.createDataFrame(run_isolated(tasks, parallel), STATUS_SCHEMA)
 
     def load_fact(self, fact: DataFrame, name: str = "FactSales") -> DataFrame:
         """Stage the new fact, then publish it in one step; on failure the old fact stays."""
