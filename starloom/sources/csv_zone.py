@@ -2,7 +2,8 @@
 
 Dialect: ';' separator, a header line, UTF-8, '"' quotes escaped by doubling, no trimming, and
 null and the empty string both written as an empty field. Decimals are written in plain notation
-(Spark's CSV writer would print a zero of scale 8 as ``0E-8``), dates as yyyy-MM-dd, booleans in
+(Spark's CSV writer would print a zero of scale 8 as ``0E-8``), timestamps as
+'yyyy-MM-dd HH:mm:ss' with a fraction only when there is one, dates as yyyy-MM-dd, booleans in
 lower case. Each table is written by one distributed job; a failing table is reported and does
 not stop the others. Row counts come from an observation on the write itself, not a second scan.
 """
@@ -32,17 +33,19 @@ WRITE_OPTIONS = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "dateFormat": "yyyy-MM-dd",
-    "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss",
-    "timestampFormat": "yyyy-MM-dd HH:mm:ss",
 }
 
-READ_OPTIONS = dict(WRITE_OPTIONS, multiLine="true", mode="FAILFAST")
+READ_OPTIONS = dict(WRITE_OPTIONS, multiLine="true", mode="FAILFAST",
+                    timestampNTZFormat="yyyy-MM-dd HH:mm:ss[.SSSSSS]",
+                    timestampFormat="yyyy-MM-dd HH:mm:ss[.SSSSSS]")
 
 STATUS_SCHEMA = "TableName string, RowCount bigint"
 
 
-def _plain_decimals(df: DataFrame) -> DataFrame:
-    cols = [F.col(f"`{f.name}`").cast("string").alias(f.name) if isinstance(f.dataType, T.DecimalType)
+def _plain_values(df: DataFrame) -> DataFrame:
+    """Decimals and timestamps as their plain text: '0.00000000', '2022-03-01 09:30:00.25'."""
+    plain = (T.DecimalType, T.TimestampType, T.TimestampNTZType)
+    cols = [F.col(f"`{f.name}`").cast("string").alias(f.name) if isinstance(f.dataType, plain)
             else F.col(f"`{f.name}`") for f in df.schema.fields]
     return df.select(*cols)
 
@@ -50,7 +53,7 @@ def _plain_decimals(df: DataFrame) -> DataFrame:
 def write_table(df: DataFrame, path: str) -> int:
     """Overwrite one CSV table and return the number of rows written."""
     obs = Observation()
-    observed = _plain_decimals(df).observe(obs, F.count(F.lit(1)).alias("rows"))
+    observed = _plain_values(df).observe(obs, F.count(F.lit(1)).alias("rows"))
     observed.write.mode("overwrite").options(**WRITE_OPTIONS).csv(path)
     return int(obs.get["rows"])
 

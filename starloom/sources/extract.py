@@ -119,8 +119,9 @@ def _source_signature(spark: SparkSession, root: str) -> tuple | None:
     return tuple(sig)
 
 
-# Extracted sources per (session, folder, use_legacy), reused while no file changed.
-_SOURCES_CACHE: dict[tuple, tuple[tuple, Sources]] = {}
+# Extracted sources per (session, folder, use_legacy), reused while no file changed. The entry
+# keeps its session alive, so a new session can never be mistaken for a stopped one.
+_SOURCES_CACHE: dict[tuple, tuple[tuple, Sources, SparkSession]] = {}
 
 
 def read_folder(spark: SparkSession, root: str, use_legacy: bool = True) -> Sources:
@@ -132,10 +133,10 @@ def read_folder(spark: SparkSession, root: str, use_legacy: bool = True) -> Sour
     key = (id(spark), root, use_legacy)
     signature = _source_signature(spark, root)
     hit = _SOURCES_CACHE.get(key)
-    if hit is not None and hit[0] == signature:
+    if hit is not None and hit[0] == signature and hit[2] is spark:
         return Sources(dict(hit[1].primary), dict(hit[1].legacy))
     sources = read_sources(spark, root, use_legacy=use_legacy)
-    _SOURCES_CACHE[key] = (signature, sources)
+    _SOURCES_CACHE[key] = (signature, sources, spark)
     return Sources(dict(sources.primary), dict(sources.legacy))
 
 

@@ -12,14 +12,17 @@ from starloom.sources.csv_zone import read_table, write_zone
 from starloom.sources.extract import SchemaMismatchError, extract, extract_optional
 from starloom.sources.tables import LEGACY_TABLES, PRIMARY_TABLES, FileSource, MissingTableError
 from starloom.sources.warehouse import NotLoadedError, Warehouse
-from tests.helpers import D
+import datetime as dt
+
+from tests.helpers import D, ts
 
 
 def test_csv_round_trip_keeps_awkward_text(spark, tmp_dir):
     # Made-up customer rows with separators, quotes, accents, a newline and outer spaces.
-    rows = [("K1", 'Café "Le; Coin"', "  line one\nline two  ", "01234", D("0")),
-            ("K2", "", None, "00010", D("12.5"))]
-    schema = "CustomerID string, CompanyName string, Notes string, PostalCode string, Amount decimal(37,8)"
+    rows = [("K1", 'Café "Le; Coin"', "  line one\nline two  ", "01234", D("0"), ts(2022, 3, 1, 9, 30), True),
+            ("K2", "", None, "00010", D("12.5"), dt.datetime(2022, 3, 1, 9, 30, 0, 250000), None)]
+    schema = ("CustomerID string, CompanyName string, Notes string, PostalCode string, Amount decimal(37,8), "
+              "Seen timestamp_ntz, Active boolean")
     df = spark.createDataFrame(rows, schema)
     status = write_zone(spark, {"Customers": df}, tmp_dir).collect()
     assert [tuple(r) for r in status] == [("Customers", 2)]
@@ -29,9 +32,11 @@ def test_csv_round_trip_keeps_awkward_text(spark, tmp_dir):
     assert back["K1"]["Notes"] == "  line one\nline two  "
     assert back["K1"]["PostalCode"] == "01234" and back["K1"]["Amount"] == D("0")
     assert back["K2"]["CompanyName"] is None
+    assert back["K1"]["Seen"] == ts(2022, 3, 1, 9, 30) and back["K1"]["Active"] is True
+    assert back["K2"]["Seen"] == dt.datetime(2022, 3, 1, 9, 30, 0, 250000)
     text = "".join(open(os.path.join(tmp_dir, "Customers", f), encoding="utf-8").read()
                    for f in os.listdir(os.path.join(tmp_dir, "Customers")) if f.endswith(".csv"))
-    assert "0E-8" not in text and "0.00000000" in text
+    assert "0E-8" not in text and "0.00000000" in text and "2022-03-01 09:30:00;true" in text
 
 
 def test_failed_table_does_not_stop_the_others(spark, tmp_dir):
