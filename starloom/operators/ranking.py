@@ -33,3 +33,15 @@ def top_n_per_group(df: DataFrame, group: list[str], measure: str, n: int,
     window = Window.partitionBy(*[F.col(f"`{g}`") for g in group]).orderBy(*_order(measure, tiebreak))
     return (df.withColumn("Rank", F.row_number().over(window).cast("int"))
             .where(F.col("Rank") <= n))
+
+
+def sort_report(*order):
+    """A ``DataFrame.transform`` step sorting a report-sized result (a row per month, country, ...).
+
+    The rows are gathered into one partition by a small shuffle and sorted there; a global
+    ``orderBy`` would first run a sampling job to range-partition a result that fits in one task
+    anyway. Only for outputs bounded by dimension cardinalities, never for fact-sized data.
+    """
+    def apply(df: DataFrame) -> DataFrame:
+        return df.repartition(1).sortWithinPartitions(*order)
+    return apply

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starloom.operators import join_dimension
+from starloom.operators import join_dimension, sort_report
 from starloom.plans.reports import with_dates
 from starloom.plans.star import Star
 
@@ -25,7 +25,7 @@ def approx_distinct(col: str, lg_k: int = LG_K):
 def monthly_orders_approx(star: Star, lg_k: int = LG_K) -> DataFrame:
     return (with_dates(star).groupBy("Year", "Month")
             .agg(F.sum("SalesAmount").alias("MonthlySales"), approx_distinct("OrderID", lg_k).alias("ApproxOrders"))
-            .orderBy("Year", "Month"))
+            .transform(sort_report("Year", "Month")))
 
 
 def sales_by_country_approx(star: Star, lg_k: int = LG_K) -> DataFrame:
@@ -34,4 +34,4 @@ def sales_by_country_approx(star: Star, lg_k: int = LG_K) -> DataFrame:
             .agg(F.sum("SalesAmount").alias("TotalSales"),
                  approx_distinct("OrderID", lg_k).alias("ApproxOrders"),
                  approx_distinct("CustomerKey", lg_k).alias("ApproxCustomers"))
-            .orderBy(F.col("TotalSales").desc_nulls_last()))
+            .transform(sort_report(F.col("TotalSales").desc_nulls_last())))

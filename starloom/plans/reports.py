@@ -22,7 +22,8 @@ from pyspark.sql import functions as F
 
 from starloom.functions import (date_key_to_date, date_names, date_parts, full_name, month_labels,
                                 shipping_label)
-from starloom.operators import compare_measures, join_dimension, share_of_total, top_n, top_n_per_group
+from starloom.operators import (compare_measures, join_dimension, share_of_total, sort_report, top_n,
+                                top_n_per_group)
 from starloom.plans.star import Star
 
 
@@ -65,7 +66,7 @@ def monthly_sales(star: Star) -> DataFrame:
     return (agg.withColumns(labels)
             .select("Year", "Month", "MonthName", "MonthlySales", "TotalOrders", "YearMonth",
                     "YearMonthLabel")
-            .orderBy("Year", "Month"))
+            .transform(sort_report("Year", "Month")))
 
 
 def monthly_sales_summary(monthly: DataFrame) -> DataFrame:
@@ -93,7 +94,7 @@ def employee_performance(star: Star) -> DataFrame:
            .agg(total_sales(), total_orders(), avg_order_value()))
     return (agg.select(full_name("FirstName", "LastName").alias("EmployeeName"), "Title", "City",
                        "Country", "TotalSales", "TotalOrders", "AvgOrderValue")
-            .orderBy(F.col("TotalSales").desc_nulls_last()))
+            .transform(sort_report(F.col("TotalSales").desc_nulls_last())))
 
 
 def category_volume(star: Star) -> DataFrame:
@@ -102,12 +103,13 @@ def category_volume(star: Star) -> DataFrame:
     return (joined.groupBy("CategoryName")
             .agg(F.sum("OrderQuantity").cast("long").alias("TotalQuantity"), total_sales(),
                  total_orders(), F.count_distinct("ProductID").alias("TotalProducts"))
-            .orderBy(F.col("TotalQuantity").desc_nulls_last()))
+            .transform(sort_report(F.col("TotalQuantity").desc_nulls_last())))
 
 
 def category_share(volume: DataFrame) -> DataFrame:
     """Category volume plus each category's share of all units, in percent to 2 places."""
-    return share_of_total(volume, "TotalQuantity", 2).orderBy(F.col("TotalQuantity").desc_nulls_last())
+    shares = share_of_total(volume, "TotalQuantity", 2)
+    return shares.transform(sort_report(F.col("TotalQuantity").desc_nulls_last()))
 
 
 def category_comparison(volume: DataFrame) -> DataFrame:
@@ -148,7 +150,7 @@ def sales_by_country(star: Star) -> DataFrame:
         F.count_distinct("OrderID").alias("TotalOrders"),
         F.count_distinct("CustomerKey").alias("TotalCustomers"),
         F.try_divide(F.sum("_sales").cast("double"), F.sum("_priced").cast("double")).alias("AvgOrderValue"))
-    return agg.orderBy(F.col("TotalSales").desc_nulls_last())
+    return agg.transform(sort_report(F.col("TotalSales").desc_nulls_last()))
 
 
 def shipping_status(fact: DataFrame) -> DataFrame:
@@ -169,7 +171,7 @@ def product_sales(star: Star) -> DataFrame:
     return (joined.groupBy("ProductName", "CategoryName")
             .agg(F.sum("OrderQuantity").cast("long").alias("TotalQuantity"), total_sales(),
                  total_orders(), F.avg("SaleUnitPrice").cast("double").alias("AvgPrice"))
-            .orderBy(F.col("TotalSales").desc_nulls_last()))
+            .transform(sort_report(F.col("TotalSales").desc_nulls_last())))
 
 
 def top_employees(performance: DataFrame, n: int = 3) -> DataFrame:
