@@ -6,7 +6,8 @@ Conventions, shared by every report:
 * ``TotalSales`` sums ``SalesAmount`` exactly as decimal(38,8), ignoring nulls;
 * ``TotalOrders`` is the exact count of distinct non-null ``OrderID``;
 * ``AvgOrderValue`` is the mean of non-null ``SalesAmount`` per fact row (a line, not an order);
-* grouping by names compares text exactly; a null value is a group of its own.
+* grouping by names compares text exactly; a null value is a group of its own. Reports that
+  group by names accept ``collation="UTF8_LCASE_RTRIM"`` to ignore case and trailing spaces.
 
 Aggregates are plain ``groupBy().agg()``; Spark aggregates partially on each map task before the
 shuffle, and a distinct count first reduces lines to (group, order) pairs, so a hot group
@@ -27,6 +28,13 @@ from starloom.operators import (compare_measures, join_dimension, share_of_total
 from starloom.plans.star import Star
 
 
+def text_group(name: str, collation: str | None = None, alias: str | None = None):
+    """A grouping column compared exactly (default) or under a collation such as
+    ``UTF8_LCASE_RTRIM``, which ignores case and trailing spaces."""
+    col = F.col(name) if collation is None else F.collate(F.col(name), collation)
+    return col.alias(alias or name)
+
+
 def total_sales(col: str = "SalesAmount"):
     return F.sum(col).alias("TotalSales")
 
@@ -87,20 +95,20 @@ def monthly_sales_summary(monthly: DataFrame) -> DataFrame:
     )
 
 
-def employee_performance(star: Star) -> DataFrame:
+def employee_performance(star: Star, collation: str | None = None) -> DataFrame:
     """Revenue, distinct orders and mean line value per salesperson, grouped by name and attributes."""
     joined = join_dimension(star.fact, star.employees, "EmployeeID", "EmployeeKey")
-    agg = (joined.groupBy("FirstName", "LastName", "Title", "City", "Country")
+    agg = (joined.groupBy(*[text_group(c, collation) for c in ["FirstName", "LastName", "Title", "City", "Country"]])
            .agg(total_sales(), total_orders(), avg_order_value()))
     return (agg.select(full_name("FirstName", "LastName").alias("EmployeeName"), "Title", "City",
                        "Country", "TotalSales", "TotalOrders", "AvgOrderValue")
             .transform(sort_report(F.col("TotalSales").desc_nulls_last())))
 
 
-def category_volume(star: Star) -> DataFrame:
+def category_volume(star: Star, collation: str | None = None) -> DataFrame:
     """Units, revenue, distinct orders and distinct products per category."""
     joined = join_dimension(star.fact, star.products, "ProductID", "ProductKey")
-    return (joined.groupBy("CategoryName")
+    return (joined.groupBy(text_group("CategoryName", collation))
             .agg(F.sum("OrderQuantity").cast("long").alias("TotalQuantity"), total_sales(),
                  total_orders(), F.count_distinct("ProductID").alias("TotalProducts"))
             .transform(sort_report(F.col("TotalQuantity").desc_nulls_last())))
@@ -142,10 +150,10 @@ def customer_order_totals(fact: DataFrame) -> DataFrame:
             .agg(F.sum("SalesAmount").alias("_sales"), F.count("SalesAmount").alias("_priced")))
 
 
-def sales_by_country(star: Star) -> DataFrame:
+def sales_by_country(star: Star, collation: str | None = None) -> DataFrame:
     """Revenue, distinct orders, distinct buyers and mean line value per customer country."""
     joined = join_dimension(customer_order_totals(star.fact), star.customers, "CustomerID", "CustomerKey")
-    agg = joined.groupBy(F.col("CustomerCountry").alias("Country")).agg(
+    agg = joined.groupBy(text_group("CustomerCountry", collation, "Country")).agg(
         F.sum("_sales").alias("TotalSales"),
         F.count_distinct("OrderID").alias("TotalOrders"),
         F.count_distinct("CustomerKey").alias("TotalCustomers"),
@@ -165,10 +173,10 @@ def shipping_share(status: DataFrame) -> DataFrame:
     return share_of_total(status, "OrderCount", 1)
 
 
-def product_sales(star: Star) -> DataFrame:
+def product_sales(star: Star, collation: str | None = None) -> DataFrame:
     """Units, revenue, distinct orders and mean sale price per product name and category."""
     joined = join_dimension(star.fact, star.products, "ProductID", "ProductKey")
-    return (joined.groupBy("ProductName", "CategoryName")
+    return (joined.groupBy(text_group("ProductName", collation), text_group("CategoryName", collation))
             .agg(F.sum("OrderQuantity").cast("long").alias("TotalQuantity"), total_sales(),
                  total_orders(), F.avg("SaleUnitPrice").cast("double").alias("AvgPrice"))
             .transform(sort_report(F.col("TotalSales").desc_nulls_last())))

@@ -115,3 +115,14 @@ def test_cohort_retention(spark):
                                  "CustomerID string, OrderID bigint, OrderDateKey int")
     got = sorted(tuple(r) for r in sales_analysis.customer_cohort_retention(fact).collect())
     assert got == [("2022-01", 0, 2, 2), ("2022-01", 1, 2, 1), ("2022-01", 2, 2, 1)]
+
+
+def test_collation_merges_spelling_variants(spark):
+    src = make_sources(spark, orders=[(1, "A", 1, ts(2022, 1, 3), None, None, 1, D("5")),
+                                      (2, "B", 1, ts(2022, 1, 3), None, None, 1, D("5"))],
+                       lines=[(1, 7, D("10"), 1, D("0")), (2, 7, D("30"), 1, D("0"))],
+                       customers=[("A", "Alpha", "c", "Bonn", "Germany"), ("B", "Beta", "c", "Köln", "GERMANY ")])
+    star = build_star(src)
+    assert reports.sales_by_country(star).count() == 2
+    rows = reports.sales_by_country(star, collation="UTF8_LCASE_RTRIM").collect()
+    assert len(rows) == 1 and rows[0]["TotalSales"] == D("40") and rows[0]["TotalCustomers"] == 2
