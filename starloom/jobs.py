@@ -10,6 +10,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from starloom.functions import (as_date, date_key, date_names, date_parts, full_name, money_label,
+                                sales_amount, shipping_label)
+from starloom.operators import attach_date_key, join_dimension
 from starloom.plans import approx, audits, consolidation, hierarchy, reports, sales_analysis
 from starloom.plans.star import Star, build_star, distinct_dates as _distinct_dates
 from starloom.sources.extract import Sources, read_folder
@@ -268,8 +271,6 @@ def fact_orphan_audit(spark, source_dir) -> DataFrame:
 
 def order_calendar(spark, source_dir) -> DataFrame:
     """Each order header's OrderDate as a date, its yyyyMMdd key, calendar parts and English names."""
-    from pyspark.sql import functions as F
-    from starloom.functions import as_date, date_key, date_names, date_parts
     orders = consolidation.union_orders(sources(spark, source_dir))
     parts, names = date_parts("OrderDate"), date_names("OrderDate")
     return orders.select("OrderID", "OrderDate", as_date("OrderDate").alias("Date"),
@@ -280,14 +281,12 @@ def order_calendar(spark, source_dir) -> DataFrame:
 
 def line_amounts(spark, source_dir) -> DataFrame:
     """Every consolidated order line with its exact amount, quantity x price x (1 - discount)."""
-    from starloom.functions import sales_amount
     lines = consolidation.consolidate_order_lines(sources(spark, source_dir))
     return lines.withColumn("SalesAmount", sales_amount("Quantity", "UnitPrice", "Discount"))
 
 
 def fact_shipping_labels(spark, source_dir) -> DataFrame:
     """Every fact line with its shipping status label."""
-    from starloom.functions import shipping_label
     fact = star(spark, source_dir).fact
     return fact.select("OrderID", "ProductID", "ShippedDateKey",
                        shipping_label("ShippedDateKey").alias("ShippingStatus"))
@@ -295,7 +294,6 @@ def fact_shipping_labels(spark, source_dir) -> DataFrame:
 
 def order_date_keys(spark, source_dir) -> DataFrame:
     """Order headers with their order and shipped date keys looked up in DimDate (two roles)."""
-    from starloom.operators import attach_date_key
     s = star(spark, source_dir)
     orders = consolidation.union_orders(sources(spark, source_dir)).select("OrderID", "OrderDate", "ShippedDate")
     keyed = attach_date_key(orders, s.date, "OrderDate", "OrderDateKey")
@@ -304,7 +302,6 @@ def order_date_keys(spark, source_dir) -> DataFrame:
 
 def fact_product_lines(spark, source_dir) -> DataFrame:
     """Fact lines joined to the product dimension (lines with a null or unknown product drop out)."""
-    from starloom.operators import join_dimension
     s = star(spark, source_dir)
     return join_dimension(s.fact, s.products, "ProductID", "ProductKey").select(
         "OrderID", "ProductID", "ProductName", "CategoryName", "OrderQuantity", "SalesAmount")
@@ -312,13 +309,11 @@ def fact_product_lines(spark, source_dir) -> DataFrame:
 
 def employee_names(spark, source_dir) -> DataFrame:
     """Each employee's display name: first name, a space, last name (null if either is missing)."""
-    from starloom.functions import full_name
     return star(spark, source_dir).employees.select(
         "EmployeeKey", full_name("FirstName", "LastName").alias("EmployeeName"))
 
 
 def order_amount_labels(spark, source_dir) -> DataFrame:
     """Each order's amount from the fact, with its printed money label ('$1,234.56')."""
-    from starloom.functions import money_label
     orders = sales_analysis.order_summary(star(spark, source_dir).fact)
     return orders.select("OrderID", "OrderAmount", money_label("OrderAmount").alias("AmountLabel"))

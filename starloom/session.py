@@ -8,7 +8,6 @@ shared folder named by ``spark.checkpoint.dir``.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -80,14 +79,6 @@ def path_join(base: str, *parts: str) -> str:
     return out
 
 
-def is_local_path(path: str) -> bool:
-    return "://" not in path or path.startswith("file:")
-
-
-def local_path(path: str) -> str:
-    return path[len("file:"):] if path.startswith("file:") else path
-
-
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder exists, through Hadoop's file system so any cluster store works."""
     jvm = spark.sparkContext._jvm
@@ -136,16 +127,3 @@ def read_text(spark: SparkSession, path: str) -> str:
         line = reader.readLine()
     reader.close()
     return "\n".join(lines)
-
-
-def delete(spark: SparkSession, path: str) -> None:
-    """Remove a folder this library created itself (callers pass only their own run folders)."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if fs.exists(hpath):
-        fs.delete(hpath, True)
-
-
-def new_run_id() -> str:
-    return f"{os.getpid()}-{uuid.uuid4().hex[:8]}"

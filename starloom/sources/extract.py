@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from starloom import schemas
-from starloom.sources.tables import (LEGACY_TABLES, PRIMARY_TABLES, FileSource, MissingTableError,
+from starloom.sources.tables import (LEGACY_TABLES, PRIMARY_TABLES, FileSource,
                                      TableSource)
 
 log = logging.getLogger(__name__)
@@ -106,7 +106,7 @@ def extract_optional(spark: SparkSession, source: TableSource | None, roles: lis
             if materialize:
                 df.limit(1).count()
         return out
-    except (MissingTableError, SchemaMismatchError, Exception) as exc:
+    except Exception as exc:  # any unreadable or mismatched legacy table
         log.warning("legacy source unreadable, continuing with the primary source alone: %s", exc)
         return {}
 
