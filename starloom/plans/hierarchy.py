@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starloom.session import ensure_checkpoint_dir
+
 CLOSURE_SQL = """
 WITH RECURSIVE chain(member, ancestor, steps) AS (
   SELECT EmployeeID, EmployeeID, 0 FROM {emp}
@@ -38,7 +40,10 @@ def reporting_closure(employees: DataFrame) -> DataFrame:
 
 def manager_rollup_sales(employees: DataFrame, fact: DataFrame) -> DataFrame:
     """One row per employee: depth below the top of its chain, team size, team revenue and orders."""
-    closure = reporting_closure(employees).distinct()
+    # The closure is small and used three times: write it once to the shared checkpoint folder
+    # rather than rerunning the recursion for each use.
+    ensure_checkpoint_dir(employees.sparkSession)
+    closure = reporting_closure(employees).distinct().checkpoint()
     depth = closure.groupBy(F.col("member").alias("EmployeeID")).agg(F.max("steps").cast("int").alias("Depth"))
     size = closure.groupBy(F.col("ancestor").alias("EmployeeID")).agg(
         F.count_distinct("member").alias("TeamSize"))
