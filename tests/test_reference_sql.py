@@ -43,7 +43,10 @@ def test_matches_reference_sql(spark, sf001, duck_sf001, name):
 
 @pytest.mark.parametrize("name", ["fact_sales", "consolidate_order_lines", "dim_customers", "dim_products",
                                   "monthly_sales", "sales_by_country", "product_sales", "shipper_performance",
-                                  "order_summary", "customer_activity"])
+                                  "order_summary", "customer_activity", "fact_orphan_audit",
+                                  "manager_rollup_sales", "customer_cohort_retention",
+                                  "sales_rollup_country_city", "top_products_per_category",
+                                  "monthly_sales_summary", "union_orders", "dim_date"])
 def test_matches_reference_sql_on_odd_rows(spark, duck_odd, name):
     folder, con = duck_odd
     ours = getattr(jobs, name)(spark, folder).collect()
