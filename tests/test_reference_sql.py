@@ -46,7 +46,9 @@ def test_matches_reference_sql(spark, sf001, duck_sf001, name):
                                   "order_summary", "customer_activity", "fact_orphan_audit",
                                   "manager_rollup_sales", "customer_cohort_retention",
                                   "sales_rollup_country_city", "top_products_per_category",
-                                  "monthly_sales_summary", "union_orders", "dim_date"])
+                                  "monthly_sales_summary", "union_orders", "dim_date", "source_validation",
+                                  "consolidate_customers", "consolidate_products", "top_employees",
+                                  "monthly_sales_trend"])
 def test_matches_reference_sql_on_odd_rows(spark, duck_odd, name):
     folder, con = duck_odd
     ours = getattr(jobs, name)(spark, folder).collect()
