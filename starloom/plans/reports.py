@@ -176,10 +176,11 @@ def shipping_share(status: DataFrame) -> DataFrame:
 def product_sales(star: Star, collation: str | None = None) -> DataFrame:
     """Units, revenue, distinct orders and mean sale price per product name and category."""
     joined = join_dimension(star.fact, star.products, "ProductID", "ProductKey")
+    # One row per product name: this grows with the product table, so the sort stays distributed.
     return (joined.groupBy(text_group("ProductName", collation), text_group("CategoryName", collation))
             .agg(F.sum("OrderQuantity").cast("long").alias("TotalQuantity"), total_sales(),
                  total_orders(), F.avg("SaleUnitPrice").cast("double").alias("AvgPrice"))
-            .transform(sort_report(F.col("TotalSales").desc_nulls_last())))
+            .orderBy(F.col("TotalSales").desc_nulls_last()))
 
 
 def top_employees(performance: DataFrame, n: int = 3) -> DataFrame:
