@@ -1,4 +1,7 @@
-"""Shared test helpers: building small source sets from invented rows, comparing row bags."""
+"""Shared test helpers: building small source sets from invented rows, comparing row bags.
+
+Every customer, product, employee and order in the tests is made up for the tests.
+"""
 
 from __future__ import annotations
 
