@@ -19,9 +19,11 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    # Broadcast a join side only after adaptive execution has measured it below the threshold;
-    # planning-time estimates from file sizes never trigger a broadcast.
-    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    # Broadcast limits. At planning time a side is broadcast only when its size statistic (for a
+    # file scan, the files' size on storage) is under 10 MB, so a small stored dimension never
+    # makes a large stored fact shuffle. Adaptive execution re-checks at run time with the
+    # measured size of each shuffle stage, up to 32 MB. Anything larger stays a shuffle join.
+    "spark.sql.autoBroadcastJoinThreshold": "10MB",
     "spark.sql.adaptive.autoBroadcastJoinThreshold": "32MB",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.ansi.enabled": "true",
