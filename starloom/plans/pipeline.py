@@ -39,16 +39,27 @@ log = logging.getLogger(__name__)
 CLEAN_TABLES = ["DimDate", "DimCustomers", "DimProducts", "DimEmployees", "DimShippers", "FactSales"]
 
 
-def raw_zone_tables(sources: Sources, orders: DataFrame | None = None,
-                    lines: DataFrame | None = None) -> dict[str, DataFrame | None]:
+def consolidated_tables(sources: Sources) -> dict[str, DataFrame]:
+    """The consolidated entities, each planned once."""
+    return {
+        "orders": consolidation.union_orders(sources),
+        "order_lines": consolidation.consolidate_order_lines(sources),
+        "customers": consolidation.consolidate_customers(sources),
+        "products": consolidation.consolidate_products(sources),
+        "suppliers": consolidation.consolidate_suppliers(sources),
+    }
+
+
+def raw_zone_tables(sources: Sources, consolidated: dict[str, DataFrame] | None = None) -> dict[str, DataFrame | None]:
     """The consolidated source tables under their raw-zone names, plus the legacy notes."""
     p = sources.primary
+    c = consolidated or consolidated_tables(sources)
     return {
-        "Orders": orders if orders is not None else consolidation.union_orders(sources),
-        "OrderDetails": lines if lines is not None else consolidation.consolidate_order_lines(sources),
-        "Customers_SQL": consolidation.consolidate_customers(sources),
-        "Products": consolidation.consolidate_products(sources),
-        "Suppliers": consolidation.consolidate_suppliers(sources),
+        "Orders": c["orders"],
+        "OrderDetails": c["order_lines"],
+        "Customers_SQL": c["customers"],
+        "Products": c["products"],
+        "Suppliers": c["suppliers"],
         "Categories": p["categories"],
         "Employees": p["employees"],
         "Shippers": p["shippers"],
@@ -56,8 +67,8 @@ def raw_zone_tables(sources: Sources, orders: DataFrame | None = None,
     }
 
 
-def export_raw(spark: SparkSession, sources: Sources, out_dir: str, orders=None, lines=None) -> DataFrame:
-    return write_zone(spark, raw_zone_tables(sources, orders, lines), out_dir)
+def export_raw(spark: SparkSession, sources: Sources, out_dir: str) -> DataFrame:
+    return write_zone(spark, raw_zone_tables(sources), out_dir)
 
 
 def export_clean(spark: SparkSession, star: Star, out_dir: str) -> DataFrame:
@@ -67,15 +78,15 @@ def export_clean(spark: SparkSession, star: Star, out_dir: str) -> DataFrame:
                               for name in CLEAN_TABLES}, out_dir)
 
 
-def star_dimensions(sources: Sources, orders: DataFrame) -> dict[str, DataFrame]:
+def star_dimensions(sources: Sources, consolidated: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    c = consolidated
     return {
-        "DimDate": dim_date(orders),
-        "DimCustomers": dim_customers(consolidation.consolidate_customers(sources)),
-        "DimProducts": dim_products(consolidation.consolidate_products(sources),
-                                    sources.primary["categories"]),
+        "DimDate": dim_date(c["orders"]),
+        "DimCustomers": dim_customers(c["customers"]),
+        "DimProducts": dim_products(c["products"], sources.primary["categories"]),
         "DimEmployees": dim_employees(sources.primary["employees"]),
         "DimShippers": dim_shippers(sources.primary["shippers"]),
-        "DimSuppliers": dim_suppliers(consolidation.consolidate_suppliers(sources)),
+        "DimSuppliers": dim_suppliers(c["suppliers"]),
     }
 
 
@@ -92,28 +103,30 @@ def run_etl(spark: SparkSession, primary: TableSource, legacy: TableSource | Non
             parallel: int = 4) -> DataFrame:
     """Run the whole load; returns (TableName, RowCount) of each loaded star table.
 
-    The consolidated headers and lines are materialised once (persisted, so a lost executor
-    recomputes only its partitions); the raw zone, the six dimensions and the fact staging then
-    run as concurrent Spark jobs. The fact is published last, after the clean zone is written from
+    The consolidated tables are persisted for the run, so each is computed once even though the
+    raw zone, the dimensions and the fact all read them; a lost executor recomputes only its
+    partitions. The headers and lines are materialised first; the raw zone, the six dimensions
+    and the fact staging then run as concurrent Spark jobs. The fact is published last, after the clean zone is written from
     the loaded dimensions and the staged fact.
     """
     sources = extract_sources(spark, primary, legacy)
-    orders = consolidation.union_orders(sources).persist(StorageLevel.MEMORY_AND_DISK)
-    lines = consolidation.consolidate_order_lines(sources).persist(StorageLevel.MEMORY_AND_DISK)
+    consolidated = {name: df.persist(StorageLevel.MEMORY_AND_DISK)
+                    for name, df in consolidated_tables(sources).items()}
     try:
-        orders.count()
-        lines.count()
-        dims = star_dimensions(sources, orders)
+        consolidated["orders"].count()
+        consolidated["order_lines"].count()
+        dims = star_dimensions(sources, consolidated)
         tasks = {f"raw:{name}": (lambda df=df, name=name: write_table(df, path_join(raw_dir, name)))
-                 for name, df in (raw_zone_tables(sources, orders, lines).items() if raw_dir else [])
+                 for name, df in (raw_zone_tables(sources, consolidated).items() if raw_dir else [])
                  if df is not None}
         tasks.update({f"dim:{name}": (lambda df=df, name=name: warehouse.replace(name, df))
                       for name, df in dims.items()})
-        tasks["fact"] = lambda: warehouse.stage("FactSales", fact_sales(lines, orders))
+        tasks["fact"] = lambda: warehouse.stage(
+            "FactSales", fact_sales(consolidated["order_lines"], consolidated["orders"]))
         results = dict(run_isolated(tasks, parallel))
     finally:
-        lines.unpersist()
-        orders.unpersist()
+        for df in consolidated.values():
+            df.unpersist()
     fact_rows = results.pop("fact")
     if fact_rows is None:
         raise RuntimeError("staging the fact failed; the published FactSales is unchanged")
