@@ -111,3 +111,46 @@ def test_merge_is_idempotent_and_matches_null_keys(spark, tmp_dir):
     partial = spark.createDataFrame([("D", "d")], "CustomerKey string, City string")
     upsert.merge_into(wh, "DimCustomers", partial, ["CustomerKey"], complete=False)
     assert wh.read("DimCustomers", schema=new.schema).count() == 4
+
+
+def test_loaded_tables_and_clean_zone_equal_the_star(spark, sf0001, tmp_dir):
+    from pyspark.sql import types as T
+
+    from starloom.plans.star import build_star
+    from starloom.sources.extract import read_sources
+    wh = Warehouse(os.path.join(tmp_dir, "wh"))
+    clean = os.path.join(tmp_dir, "clean")
+    run_etl(spark, FileSource(sf0001, dict(PRIMARY_TABLES)), FileSource(sf0001, dict(LEGACY_TABLES)), wh,
+            clean_dir=clean)
+    star = build_star(read_sources(spark, sf0001)).tables()
+    for name, expected in star.items():
+        loaded = wh.read(name)
+        assert loaded.exceptAll(expected).count() == 0 and expected.exceptAll(loaded).count() == 0, name
+        if name == "DimSuppliers":
+            assert not os.path.exists(os.path.join(clean, name))
+            continue
+        # Empty strings come back from CSV as null; everything else must survive exactly.
+        blank_to_null = [F.when(F.col(f.name) == "", None).otherwise(F.col(f.name)).alias(f.name)
+                         if isinstance(f.dataType, T.StringType) else F.col(f.name)
+                         for f in schemas.STAR[name].fields]
+        back = read_table(spark, os.path.join(clean, name), schemas.STAR[name])
+        want = expected.select(*blank_to_null)
+        assert back.exceptAll(want).count() == 0 and want.exceptAll(back).count() == 0, name
+
+
+def test_raw_zone_round_trip(spark, sf0001, tmp_dir):
+    from pyspark.sql import types as T
+
+    from starloom.plans.pipeline import export_raw, raw_zone_tables
+    from starloom.sources.extract import read_sources
+    src = read_sources(spark, sf0001)
+    status = {r["TableName"]: r["RowCount"] for r in export_raw(spark, src, tmp_dir).collect()}
+    tables = raw_zone_tables(src)
+    assert set(status) == set(tables) and all(v is not None for v in status.values())
+    for name, df in tables.items():
+        want = df.select(*[F.when(F.col(f"`{f.name}`") == "", None).otherwise(F.col(f"`{f.name}`")).alias(f.name)
+                           if isinstance(f.dataType, T.StringType) else F.col(f"`{f.name}`")
+                           for f in df.schema.fields])
+        back = read_table(spark, os.path.join(tmp_dir, name), df.schema)
+        assert status[name] == df.count()
+        assert back.exceptAll(want).count() == 0 and want.exceptAll(back).count() == 0, name
