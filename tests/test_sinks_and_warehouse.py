@@ -154,3 +154,13 @@ def test_raw_zone_round_trip(spark, sf0001, tmp_dir):
         back = read_table(spark, os.path.join(tmp_dir, name), df.schema)
         assert status[name] == df.count()
         assert back.exceptAll(want).count() == 0 and want.exceptAll(back).count() == 0, name
+
+
+def test_failed_dimension_is_isolated(spark, tmp_dir):
+    wh = Warehouse(tmp_dir)
+    good = spark.createDataFrame([(1, "Fast")], "ShipperKey bigint, ShipperCompanyName string")
+    bad = good.select(F.raise_error(F.lit("broken source")).cast("bigint").alias("ShipperKey"),
+                      "ShipperCompanyName")
+    status = {r["TableName"]: r["RowCount"] for r in wh.load_dimensions({"DimShippers": good, "DimBroken": bad}).collect()}
+    assert status == {"DimShippers": 1, "DimBroken": None}
+    assert wh.is_loaded("DimShippers") and not wh.is_loaded("DimBroken")
