@@ -22,8 +22,8 @@ SOURCE_RANK = "_source_rank"
 
 
 def _orderable(dtype: T.DataType) -> bool:
-    return not isinstance(dtype, (T.MapType, T.VariantType)) if hasattr(T, "VariantType") \
-        else not isinstance(dtype, T.MapType)
+    """Whether Spark can sort by a column of this type (maps and variants cannot be ordered)."""
+    return not isinstance(dtype, (T.MapType, T.VariantType))
 
 
 def consolidate_by_key(sources: list[DataFrame | None], keys: list[str],
