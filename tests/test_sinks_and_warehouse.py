@@ -123,6 +123,10 @@ def test_loaded_tables_and_clean_zone_equal_the_star(spark, sf0001, tmp_dir):
     run_etl(spark, FileSource(sf0001, dict(PRIMARY_TABLES)), FileSource(sf0001, dict(LEGACY_TABLES)), wh,
             clean_dir=clean)
     star = build_star(read_sources(spark, sf0001)).tables()
+    from starloom.plans.pipeline import open_star
+    open_star(wh)
+    assert spark.sql("SELECT COUNT(*) FROM FactSales").first()[0] == star["FactSales"].count()
+    assert spark.sql("SELECT COUNT(*) FROM DimCustomers WHERE CustomerKey IS NULL").first()[0] == 1
     for name, expected in star.items():
         loaded = wh.read(name)
         assert loaded.exceptAll(expected).count() == 0 and expected.exceptAll(loaded).count() == 0, name
