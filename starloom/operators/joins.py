@@ -2,9 +2,10 @@
 
 Two null behaviours coexist on purpose: lookups while building the star match a null key to a
 null key (null-safe equality), while report joins to a dimension use plain equality, so null or
-unmatched keys drop out. The join algorithm is left to Spark: adaptive execution broadcasts a side
-only after measuring it below ``spark.sql.adaptive.autoBroadcastJoinThreshold`` and otherwise
-keeps a shuffle join, splitting skewed partitions.
+unmatched keys drop out. The join algorithm is left to Spark: a side is broadcast only when its
+size statistic (for stored tables, their file size) is under ``spark.sql.autoBroadcastJoinThreshold``
+or its measured shuffle output is under ``spark.sql.adaptive.autoBroadcastJoinThreshold``;
+otherwise the join shuffles, and adaptive execution splits skewed partitions.
 """
 
 from __future__ import annotations

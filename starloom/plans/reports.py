@@ -12,8 +12,8 @@ Conventions, shared by every report:
 Aggregates are plain ``groupBy().agg()``; Spark aggregates partially on each map task before the
 shuffle, and a distinct count first reduces lines to (group, order) pairs, so a hot group
 (one employee or product on a large share of the lines) never lands whole in one task.
-Dimensions are joined without hints: adaptive execution broadcasts them after measuring them and
-keeps a shuffle join (with skew splitting) when they are too large.
+Dimensions are joined without hints: Spark broadcasts one when its size statistic or its measured
+size is under the session's limits, and keeps a shuffle join (with skew splitting) otherwise.
 """
 
 from __future__ import annotations
