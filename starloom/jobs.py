@@ -194,6 +194,10 @@ def monthly_sales_trend(spark, source_dir) -> DataFrame:
     return sales_analysis.monthly_sales_trend(monthly_sales(spark, source_dir))
 
 
+def returns_by_category(spark, source_dir) -> DataFrame:
+    return sales_analysis.returns_by_category(star(spark, source_dir))
+
+
 def shipper_performance(spark, source_dir) -> DataFrame:
     return sales_analysis.shipper_performance(star(spark, source_dir))
 

@@ -232,3 +232,24 @@ def sales_rollup_country_city(star: Star) -> DataFrame:
     return agg.select(level.alias("Level"), "Country", "City", "TotalSales", "TotalOrders")
 
 
+
+
+def returns_by_category(star: Star) -> DataFrame:
+    """Returned goods per category: lines with a negative quantity against the units sold.
+
+    ReturnLines counts lines with OrderQuantity < 0; ReturnedUnits and ReturnedValue are their
+    quantities and amounts as positive numbers; ReturnRate is returned units over units sold on
+    positive lines (null when nothing was sold).
+    """
+    joined = join_dimension(star.fact, star.products, "ProductID", "ProductKey")
+    returned = F.col("OrderQuantity") < 0
+    sold = F.sum(F.when(F.col("OrderQuantity") > 0, F.col("OrderQuantity")))
+    units = -F.sum(F.when(returned, F.col("OrderQuantity")))
+    agg = joined.groupBy("CategoryName").agg(
+        F.count_if(returned).alias("ReturnLines"),
+        F.coalesce(units, F.lit(0)).cast("long").alias("ReturnedUnits"),
+        (-F.sum(F.when(returned, F.col("SalesAmount")))).cast("decimal(38,8)").alias("ReturnedValue"),
+        sold.cast("long").alias("_sold"))
+    return agg.select("CategoryName", "ReturnLines", "ReturnedUnits", "ReturnedValue",
+                      F.try_divide(F.col("ReturnedUnits").cast("double"), F.col("_sold").cast("double"))
+                      .alias("ReturnRate"))
