@@ -63,10 +63,15 @@ def raw_zone_tables(sources: Sources, consolidated: dict[str, DataFrame] | None
         "Categories": p["categories"],
         "Employees": p["employees"],
         "Shippers": p["shippers"],
-        "Customers_Access_Notes": consolidation.customer_notes(sources.legacy.get("customers")),
+        "Customers_Access_Notes": _unless_empty(consolidation.customer_notes(sources.legacy.get("customers"))),
     }
 
 
+def _unless_empty(df: DataFrame | None) -> DataFrame | None:
+    """The notes table only when it has a row (a one-row probe, not a count)."""
+    return None if df is None or df.isEmpty() else df
+
+
 def export_raw(spark: SparkSession, sources: Sources, out_dir: str) -> DataFrame:
     return write_zone(spark, raw_zone_tables(sources), out_dir)
 

@@ -168,3 +168,14 @@ def test_failed_dimension_is_isolated(spark, tmp_dir):
     status = {r["TableName"]: r["RowCount"] for r in wh.load_dimensions({"DimShippers": good, "DimBroken": bad}).collect()}
     assert status == {"DimShippers": 1, "DimBroken": None}
     assert wh.is_loaded("DimShippers") and not wh.is_loaded("DimBroken")
+
+
+def test_no_notes_table_without_notes(spark, tmp_dir):
+    from starloom.plans.pipeline import raw_zone_tables
+    from tests.helpers import make_sources
+    with_notes = make_sources(spark, legacy_customers=[(1, "X", "Lyon", "")], legacy_orders=[], legacy_lines=[],
+                              legacy_products=[])
+    assert raw_zone_tables(with_notes)["Customers_Access_Notes"] is not None
+    without = make_sources(spark, legacy_customers=[(1, "X", "Lyon", None)], legacy_orders=[], legacy_lines=[],
+                           legacy_products=[])
+    assert raw_zone_tables(without)["Customers_Access_Notes"] is None
