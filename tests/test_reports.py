@@ -126,3 +126,12 @@ def test_collation_merges_spelling_variants(spark):
     assert reports.sales_by_country(star).count() == 2
     rows = reports.sales_by_country(star, collation="UTF8_LCASE_RTRIM").collect()
     assert len(rows) == 1 and rows[0]["TotalSales"] == D("40") and rows[0]["TotalCustomers"] == 2
+
+
+def test_reporting_cycle_terminates(spark):
+    from starloom.plans.hierarchy import manager_rollup_sales
+    # Made-up employees where 1 and 2 report to each other.
+    emp = spark.createDataFrame([(1, 2), (2, 1), (3, 1)], "EmployeeID bigint, ReportsTo bigint")
+    fact = spark.createDataFrame([(10, 3, D("5"))], "OrderID bigint, EmployeeID bigint, SalesAmount decimal(37,8)")
+    got = {r["EmployeeID"]: (r["TeamSize"], r["TeamSales"]) for r in manager_rollup_sales(emp, fact).collect()}
+    assert got[1] == (3, D("5")) and got[2] == (3, D("5")) and got[3] == (1, D("5"))
