@@ -2,6 +2,7 @@
 
     python -m starloom etl SOURCE_DIR WAREHOUSE_DIR [--raw RAW_DIR] [--clean CLEAN_DIR] [--primary-only]
     python -m starloom report NAME SOURCE_DIR [--rows N]
+    python -m starloom explain NAME SOURCE_DIR
     python -m starloom list
 """
 
@@ -43,6 +44,9 @@ def main(argv: list[str] | None = None) -> int:
     rep.add_argument("name")
     rep.add_argument("source_dir")
     rep.add_argument("--rows", type=int, default=50)
+    exp = sub.add_parser("explain", help="print the formatted physical plan of one report or job")
+    exp.add_argument("name")
+    exp.add_argument("source_dir")
     sub.add_parser("list", help="list the available reports and jobs")
     args = parser.parse_args(argv)
 
@@ -60,7 +64,11 @@ def main(argv: list[str] | None = None) -> int:
     if args.name not in names:
         print(f"unknown report {args.name!r}; try 'python -m starloom list'", file=sys.stderr)
         return 2
-    names[args.name](spark, args.source_dir).show(args.rows, truncate=False)
+    df = names[args.name](spark, args.source_dir)
+    if args.command == "explain":
+        df.explain("formatted")
+    else:
+        df.show(args.rows, truncate=False)
     return 0
 
 
