@@ -44,15 +44,24 @@ def _compatible(actual: T.DataType, wanted: T.DataType) -> bool:
     return False
 
 
-def conform_to_schema(df: DataFrame, declared: T.StructType, table: str) -> DataFrame:
-    """Check ``df`` against ``declared`` and cast the declared columns; keep extra columns."""
+TEXT_FORMATS = ("csv", "json", "text")
+
+
+def conform_to_schema(df: DataFrame, declared: T.StructType, table: str, text_source: bool = False) -> DataFrame:
+    """Check ``df`` against ``declared`` and cast the declared columns; keep extra columns.
+
+    A text-based source (CSV, JSON) holds every value as text, so there any declared type is
+    accepted and cast; under ANSI mode a value that does not parse raises instead of becoming
+    null.
+    """
     actual = {f.name.lower(): f for f in df.schema.fields}
     casts = {}
     for want in declared.fields:
         have = actual.get(want.name.lower())
         if have is None:
             raise SchemaMismatchError(f"{table}: required column {want.name!r} is missing")
-        if not _compatible(have.dataType, want.dataType):
+        from_text = text_source and isinstance(have.dataType, _TEXT)
+        if not from_text and not _compatible(have.dataType, want.dataType):
             raise SchemaMismatchError(
                 f"{table}: column {want.name!r} is {have.dataType.simpleString()}, "
                 f"expected {want.dataType.simpleString()}")
@@ -79,9 +88,10 @@ def extract(spark: SparkSession, source: TableSource, roles: list[str] | None =
     declared = declared or schemas.PRIMARY
     roles = roles or list(PRIMARY_TABLES)
     out = {}
+    text = getattr(source, "fmt", None) in TEXT_FORMATS
     for role in roles:
         df = source.read(spark, role)
-        out[role] = conform_to_schema(df, declared[role], source.describe(role))
+        out[role] = conform_to_schema(df, declared[role], source.describe(role), text)
     return out
 
 
@@ -100,9 +110,10 @@ def extract_optional(spark: SparkSession, source: TableSource | None, roles: lis
     roles = roles or list(LEGACY_TABLES)
     try:
         out = {}
+        text = getattr(source, "fmt", None) in TEXT_FORMATS
         for role in roles:
             df = source.read(spark, role)
-            out[role] = conform_to_schema(df, declared[role], source.describe(role))
+            out[role] = conform_to_schema(df, declared[role], source.describe(role), text)
             if materialize:
                 df.limit(1).count()
         return out

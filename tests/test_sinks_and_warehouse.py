@@ -179,3 +179,14 @@ def test_no_notes_table_without_notes(spark, tmp_dir):
     without = make_sources(spark, legacy_customers=[(1, "X", "Lyon", None)], legacy_orders=[], legacy_lines=[],
                            legacy_products=[])
     assert raw_zone_tables(without)["Customers_Access_Notes"] is None
+
+
+def test_csv_source_is_cast_to_declared_types(spark, tmp_dir):
+    path = os.path.join(tmp_dir, "category_master.csv")
+    spark.createDataFrame([(1, "Drinks")], "CategoryID bigint, CategoryName string") \
+        .write.option("header", "true").csv(path)
+    src = FileSource(tmp_dir, {"categories": "category_master"}, fmt="csv", suffix=".csv",
+                     options={"header": "true"})
+    df = extract(spark, src, roles=["categories"])["categories"]
+    assert df.schema["CategoryID"].dataType.simpleString() == "bigint"
+    assert [tuple(r) for r in df.collect()] == [(1, "Drinks")]
