@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -49,7 +50,7 @@ class Lattice:
         sizes = np.fromiter(map(len, segments), np.int64, len(segments))
         self.start = np.cumsum(sizes + 1) - sizes - 1
         self.end = self.start + sizes
-        found = np.fromiter((x for match in words.matches.iter(joined) for x in match), np.int64).reshape(-1, 2)
+        found = np.fromiter(chain.from_iterable(words.matches.iter(joined)), np.int64).reshape(-1, 2)
         piece, to = found[:, 1], found[:, 0] + 1
         begin = to - words.lengths[piece]
         alone = np.ones(len(joined), bool)
@@ -60,7 +61,7 @@ class Lattice:
         begin, to = np.concatenate([begin, alone]), np.concatenate([to, alone + 1])
         piece = np.concatenate([piece, -codes[alone].astype(np.int64) - 1])
         left = np.repeat(self.end, sizes + 1)[begin] - begin  # characters up to the segment's end
-        order = np.lexsort((begin, left))
+        order = np.argsort(left * len(joined) + begin)
         self.piece, self.to, begin, left, weight = piece[order], to[order], begin[order], left[order], weight[order]
         new = np.flatnonzero(np.diff(begin, prepend=-1))
         many = np.diff(np.append(new, len(begin)))
