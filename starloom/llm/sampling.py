@@ -15,8 +15,8 @@ from starloom.llm.text import chunks
 from starloom.llm.toxicity import Ids
 from starloom.llm.unigram import SPACE, Vocabulary, vocabulary
 
-#: Subtrees with less than e**-FAINT of all probability are never reached by a search for a few samples.
-FAINT = 60.0
+#: A branch with less than e**-FAINT of all probability is among a few samples once in 10**12 texts or less.
+FAINT = 32.0
 BREAK = "\0"
 
 
@@ -50,18 +50,19 @@ class Lattice:
         sizes = np.fromiter(map(len, segments), np.int64, len(segments))
         self.start = np.cumsum(sizes + 1) - sizes - 1
         self.end = self.start + sizes
-        found = np.fromiter(chain.from_iterable(words.matches.iter(joined)), np.int64).reshape(-1, 2)
+        found = np.fromiter(chain.from_iterable(words.matches.iter(joined)), np.int32).reshape(-1, 2)
         piece, to = found[:, 1], found[:, 0] + 1
-        begin = to - words.lengths[piece]
+        length = words.lengths[piece].astype(np.int32)
+        begin = to - length
         alone = np.ones(len(joined), bool)
-        alone[begin[words.lengths[piece] == 1]] = alone[self.end] = False
-        alone = np.flatnonzero(alone)
+        alone[begin[length == 1]] = alone[self.end] = False
+        alone = np.flatnonzero(alone).astype(np.int32)
         codes = np.frombuffer(joined.encode("utf-32-le", "surrogatepass"), np.uint32)
         weight = np.concatenate([weights[piece], np.full(len(alone), weights[words.normal].min() - 10)])
         begin, to = np.concatenate([begin, alone]), np.concatenate([to, alone + 1])
-        piece = np.concatenate([piece, -codes[alone].astype(np.int64) - 1])
-        left = np.repeat(self.end, sizes + 1)[begin] - begin  # characters up to the segment's end
-        order = np.argsort(left * len(joined) + begin)
+        piece = np.concatenate([piece, -codes[alone].astype(np.int32) - 1])
+        left = np.repeat(self.end.astype(np.int32), sizes + 1)[begin] - begin  # characters up to the segment's end
+        order = np.argsort((left.astype(np.int64) * len(joined) + begin) * (words.lengths.max() + 1) + to - begin)
         self.piece, self.to, begin, left, weight = piece[order], to[order], begin[order], left[order], weight[order]
         new = np.flatnonzero(np.diff(begin, prepend=-1))
         many = np.diff(np.append(new, len(begin)))
@@ -142,7 +143,7 @@ def search(lattice: Lattice, segments: np.ndarray, sizes: np.ndarray, seeds: np.
         of, token = np.repeat(of, steps), np.repeat(tokens, steps)
         total = np.append(0, np.cumsum(lattice.log_p[options]))
         begin, end = np.searchsorted(of, np.arange(count)), np.searchsorted(of, np.arange(count), "right")
-        before = log_p[of] + total[:-1] - total[begin[of]]
+        before = total[:-1] + (log_p - total[begin])[of]
         near = np.flatnonzero(before > -FAINT)
         many = lattice.many[lattice.node[options[near]]]
         near = np.repeat(near, many)

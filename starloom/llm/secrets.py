@@ -31,8 +31,8 @@ def candidates(documents: DataFrame) -> DataFrame:
 
 def frequent_words(documents: DataFrame, n: int) -> list[str]:
     """The ``n`` most frequent words of 2 to 12 ASCII letters over all texts, longest first."""
-    word = F.explode(F.split(F.lower(F.col("text").cast("string")), r"[^a-z]+")).alias("word")
-    top = (documents.select(word).where("length(word) between 2 and 12").groupBy("word").count()
+    word = F.explode(F.split(F.lower(F.col("text").cast("string")), r"[^a-z0-9]+")).alias("word")
+    top = (documents.select(word).where(F.col("word").rlike("^[a-z]{2,12}$")).groupBy("word").count()
            .orderBy(F.desc("count"), "word").limit(n).collect())
     return sorted((r.word for r in top), key=lambda w: (-len(w), w)) or ["a"]
 
