@@ -17,7 +17,7 @@ from starloom.session import build_session
 from starloom.sources.tables import LEGACY_TABLES, PRIMARY_TABLES, FileSource
 from starloom.sources.warehouse import Warehouse
 
-_SKIP = {"sources", "star", "read_folder", "build_star"}
+_SKIP = {"sources", "star", "read_sources", "build_star"}
 
 
 def report_names() -> dict:

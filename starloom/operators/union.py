@@ -17,7 +17,7 @@ def align_types(dfs: list[DataFrame]) -> list[DataFrame]:
     """Cast a column to string in every input where the inputs disagree on text versus non-text.
 
     Spark's union would otherwise coerce the text side to the numeric type, and a text id such as
-    'ALFKI' would fail at run time. Numeric-versus-numeric clashes are left to Spark's widening.
+    'QOVRA' would fail at run time. Numeric-versus-numeric clashes are left to Spark's widening.
     """
     types: dict[str, list[T.DataType]] = {}
     for df in dfs:

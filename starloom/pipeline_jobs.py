@@ -22,11 +22,11 @@ from starloom.sources.warehouse import Warehouse
 def _table_stats(spark: SparkSession, tables: dict[str, DataFrame], names: dict[str, str]) -> DataFrame:
     if not tables:
         return spark.createDataFrame([], "TableName string, RowCount bigint, ColumnCount int")
-    parts = [df.select(F.lit(names[role]).alias("TableName"), F.lit(len(df.columns)).alias("ColumnCount"))
-             for role, df in tables.items()]
-    stacked = reduce(DataFrame.unionByName, parts)
-    return (stacked.groupBy("TableName").agg(F.count(F.lit(1)).alias("RowCount"),
-                                             F.first("ColumnCount").cast("int").alias("ColumnCount")))
+    # Hashing whole rows makes the scan read every column; an empty table counts 0.
+    return reduce(DataFrame.unionByName, [
+        df.agg(F.count(F.xxhash64(*df.columns)).alias("RowCount")).select(
+            F.lit(names[role]).alias("TableName"), "RowCount", F.lit(len(df.columns)).cast("int").alias("ColumnCount"))
+        for role, df in tables.items()])
 
 
 def source_extract(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -37,7 +37,7 @@ def source_extract(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def source_optional(spark: SparkSession, source_dir: str) -> DataFrame:
     """Row and column counts of the legacy tables, or no rows when any cannot be read."""
-    tables = extract_optional(spark, FileSource(source_dir, dict(LEGACY_TABLES)))
+    tables = extract_optional(spark, FileSource(source_dir, dict(LEGACY_TABLES)), materialize=True)
     return _table_stats(spark, tables, LEGACY_TABLES)
 
 

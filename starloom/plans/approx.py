@@ -29,9 +29,12 @@ def monthly_orders_approx(star: Star, lg_k: int = LG_K) -> DataFrame:
 
 
 def sales_by_country_approx(star: Star, lg_k: int = LG_K) -> DataFrame:
-    joined = join_dimension(star.fact, star.customers, "CustomerID", "CustomerKey")
+    """Each customer's lines become one sketch before the join, so a heavy customer is one row in it."""
+    per_customer = star.fact.groupBy("CustomerID").agg(
+        F.sum("SalesAmount").alias("SalesAmount"), F.hll_sketch_agg("OrderID", lg_k).alias("orders"))
+    joined = join_dimension(per_customer, star.customers, "CustomerID", "CustomerKey")
     return (joined.groupBy(F.col("CustomerCountry").alias("Country"))
             .agg(F.sum("SalesAmount").alias("TotalSales"),
-                 approx_distinct("OrderID", lg_k).alias("ApproxOrders"),
+                 F.hll_sketch_estimate(F.hll_union_agg("orders")).cast("long").alias("ApproxOrders"),
                  approx_distinct("CustomerKey", lg_k).alias("ApproxCustomers"))
             .transform(sort_report(F.col("TotalSales").desc_nulls_last())))

@@ -98,6 +98,8 @@ def consolidation_audit(sources: Sources) -> DataFrame:
         primary = sources.primary[role].select(F.lit(0).alias("_part"))
         legacy = sources.legacy.get(role)
         parts.append(primary.withColumn("_t", F.lit(name)))
+        # A table that is empty in both sources still gets its row.
+        parts.append(primary.sparkSession.range(1).select(F.lit(-1).alias("_part"), F.lit(name).alias("_t")))
         if legacy is not None:
             parts.append(legacy.select(F.lit(1).alias("_part")).withColumn("_t", F.lit(name)))
         parts.append(merged.select(F.lit(2).alias("_part")).withColumn("_t", F.lit(name)))

@@ -19,6 +19,7 @@ one clean run; the fact becomes visible only once complete.
 from __future__ import annotations
 
 import logging
+from functools import reduce
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -139,7 +140,7 @@ def run_etl(spark: SparkSession, primary: TableSource, legacy: TableSource | Non
         staged = spark.read.schema(schemas.FACT_SALES).parquet(
             path_join(warehouse.table_dir("FactSales"), STAGING))
         tables = {name: warehouse.read(name) for name in CLEAN_TABLES
-                  if name != "FactSales" and warehouse.is_loaded(name)}
+                  if results.get(f"dim:{name}") is not None}
         tables["FactSales"] = staged
         write_zone(spark, tables, clean_dir, parallel)
     warehouse.publish("FactSales")
@@ -155,8 +156,6 @@ def open_star(warehouse: Warehouse, register: bool = True) -> Star:
 def warehouse_counts(spark: SparkSession, warehouse: Warehouse) -> DataFrame:
     """(TableName, RowCount) of every published star table, counted in one stacked aggregate."""
     tables = warehouse.open(register=True)
-    parts = [df.select(F.lit(name).alias("TableName")) for name, df in tables.items()]
-    stacked = parts[0]
-    for part in parts[1:]:
-        stacked = stacked.unionByName(part)
-    return stacked.groupBy("TableName").agg(F.count(F.lit(1)).alias("RowCount"))
+    return reduce(DataFrame.unionByName, [
+        df.agg(F.count(F.lit(1)).alias("RowCount")).select(F.lit(name).alias("TableName"), "RowCount")
+        for name, df in tables.items()])

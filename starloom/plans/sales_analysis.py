@@ -208,13 +208,11 @@ def inventory_value_by_category(products: DataFrame) -> DataFrame:
 
 def sales_by_supplier(star: Star, products: DataFrame) -> DataFrame:
     """Revenue, units and distinct orders per supplier, reached through the products sold."""
-    per_product = (star.fact.groupBy("ProductID", "OrderID")
-                   .agg(F.sum("SalesAmount").alias("_sales"), F.sum("OrderQuantity").alias("_qty")))
-    with_supplier = per_product.join(products.select(F.col("ProductID").alias("_pid"), "SupplierID"),
+    with_supplier = star.fact.select("ProductID", "OrderID", "SalesAmount", "OrderQuantity").join(products.select(F.col("ProductID").alias("_pid"), "SupplierID"),
                                      F.col("ProductID") == F.col("_pid"))
     joined = join_dimension(with_supplier, star.suppliers, "SupplierID", "SupplierKey")
     return joined.groupBy("SupplierKey", "SupplierCompanyName", "Country").agg(
-        F.sum("_sales").alias("TotalSales"), F.sum("_qty").cast("long").alias("TotalQuantity"),
+        F.sum("SalesAmount").alias("TotalSales"), F.sum("OrderQuantity").cast("long").alias("TotalQuantity"),
         total_orders())
 
 

@@ -101,8 +101,8 @@ def extract_optional(spark: SparkSession, source: TableSource | None, roles: lis
     """Read every legacy table, or none: any failure returns ``{}`` and the run goes on.
 
     All tables are resolved (located and schema-checked) before any is returned, so a failure
-    cannot surface later in the middle of a load. ``materialize=True`` additionally runs a cheap
-    action on each table inside the guard, for sources whose errors only show when scanned.
+    cannot surface later in the middle of a load. ``materialize=True`` additionally reads every
+    column of each table inside the guard, for damage that only shows when data is decoded.
     """
     if source is None:
         return {}
@@ -115,42 +115,13 @@ def extract_optional(spark: SparkSession, source: TableSource | None, roles: lis
             df = source.read(spark, role)
             out[role] = conform_to_schema(df, declared[role], source.describe(role), text)
             if materialize:
-                df.limit(1).count()
+                df.agg(F.max(F.xxhash64(*df.columns))).collect()
         return out
     except Exception as exc:  # any unreadable or mismatched legacy table
         log.warning("legacy source unreadable, continuing with the primary source alone: %s", exc)
         return {}
 
 
-def _source_signature(spark: SparkSession, root: str) -> tuple | None:
-    from starloom.sources.tables import _file_signature
-    sig = []
-    for name in list(PRIMARY_TABLES.values()) + list(LEGACY_TABLES.values()):
-        sig.append(_file_signature(spark, f"{root.rstrip('/')}/{name}.parquet"))
-    return tuple(sig)
-
-
-# Extracted sources per (session, folder, use_legacy), reused while no file changed. The entry
-# keeps its session alive, so a new session can never be mistaken for a stopped one.
-_SOURCES_CACHE: dict[tuple, tuple[tuple, Sources, SparkSession]] = {}
-
-
-def read_folder(spark: SparkSession, root: str, use_legacy: bool = True) -> Sources:
-    """``read_sources`` for a folder of Parquet tables, reusing the plans of unchanged files.
-
-    Building the per-table DataFrames costs driver round trips; several jobs over the same
-    folder in one session share them. Any change of a file's time or size reads it again.
-    """
-    key = (id(spark), root, use_legacy)
-    signature = _source_signature(spark, root)
-    hit = _SOURCES_CACHE.get(key)
-    if hit is not None and hit[0] == signature and hit[2] is spark:
-        return Sources(dict(hit[1].primary), dict(hit[1].legacy))
-    sources = read_sources(spark, root, use_legacy=use_legacy)
-    _SOURCES_CACHE[key] = (signature, sources, spark)
-    return Sources(dict(sources.primary), dict(sources.legacy))
-
-
 def read_sources(spark: SparkSession, primary: TableSource | str,
                  legacy: TableSource | str | None = None, use_legacy: bool = True) -> Sources:
     """Extract both sources. A folder path means Parquet files named after the default tables."""

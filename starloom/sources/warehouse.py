@@ -18,7 +18,6 @@ temporary views so reports query them by name.
 from __future__ import annotations
 
 import logging
-import time
 import uuid
 from dataclasses import dataclass
 
@@ -83,7 +82,8 @@ class Warehouse:
         """Turn the staged folder into the newest version and make it visible in one step."""
         spark = self._spark()
         tdir = self.table_dir(name)
-        version = f"v{time.time_ns():020d}-{uuid.uuid4().hex[:6]}"
+        last = max((int(v[1:].split("-")[0]) for v in self.versions(name)), default=0)
+        version = f"v{last + 1:020d}-{uuid.uuid4().hex[:6]}"
         jvm = spark.sparkContext._jvm
         src = jvm.org.apache.hadoop.fs.Path(path_join(tdir, STAGING))
         dst = jvm.org.apache.hadoop.fs.Path(path_join(tdir, version))

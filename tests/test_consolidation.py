@@ -7,7 +7,7 @@ from starloom.plans import consolidation
 from starloom.plans.star import build_star, dim_date
 from tests.helpers import D, make_sources, ts
 
-ORDER = (1, "ALFKI", 1, ts(2022, 3, 1), ts(2022, 3, 29), ts(2022, 3, 4), 1, D("5"))
+ORDER = (1, "QOVRA", 1, ts(2022, 3, 1), ts(2022, 3, 29), ts(2022, 3, 4), 1, D("5"))
 
 
 def test_primary_wins_even_with_null_attribute(spark):
@@ -110,8 +110,8 @@ def test_customer_notes_variants(spark):
 
 
 def test_text_and_integer_ids_union_to_one_string_column(spark):
-    a = spark.createDataFrame([("ALFKI",)], "CustomerID string")
+    a = spark.createDataFrame([("QOVRA",)], "CustomerID string")
     b = spark.createDataFrame([(7,)], "CustomerID bigint")
     out = union_sources(a, b)
     assert out.schema["CustomerID"].dataType.simpleString() == "string"
-    assert sorted(r[0] for r in out.collect()) == ["7", "ALFKI"]
+    assert sorted(r[0] for r in out.collect()) == ["7", "QOVRA"]
