@@ -100,8 +100,8 @@ def with_partner(table: pa.Table) -> pa.Table:
 def links(table: pa.Table, similarity: float) -> pa.Table:
     """Edges that connect the alike lines of each slot, from rows (slot, key, bits, line).
 
-    A pair is only compared while its lines are in different sets, so lines that are all alike cost
-    one comparison each.
+    A pair is only compared in the first block that its fingerprints share, and while its lines are in
+    different sets, so lines that are all alike cost few comparisons each.
     """
     slots = table["slot"].to_numpy()
     order = np.argsort(slots, kind="stable")
@@ -112,8 +112,11 @@ def links(table: pa.Table, similarity: float) -> pa.Table:
     for start, end in zip(starts.tolist(), [*starts[1:].tolist(), len(keys)]):
         member = np.arange(end - start)  # of which set
         for i in range(start + 1, end):
-            near = np.flatnonzero(np.bitwise_count(bits[start:i] ^ bits[i]) <= MAX_BITS)
-            for j in near.tolist():
+            apart = bits[start:i] ^ bits[i]
+            near = np.bitwise_count(apart) <= MAX_BITS
+            for block in range(slots[order[start]] % BLOCKS):  # pairs that an earlier block has in common
+                near &= apart >> 16 * block & 0xFFFF != 0
+            for j in np.flatnonzero(near).tolist():
                 if member[j] != member[i - start] and alike(lines[start + j], lines[i], similarity):
                     edges.append((keys[start + j], keys[i]))
                     member[member == member[i - start]] = member[j]
