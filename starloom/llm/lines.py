@@ -10,12 +10,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.llm.components import connected_components
+from starloom.llm.language_model import mix
 from starloom.llm.simhash import from_bits
-from starloom.llm.text import ALNUM, as_bytes, chunks, hashes
+from starloom.llm.text import ALNUM, as_bytes, blocks, chunks, hashes
 from starloom.session import scratch_dir
 
 #: Fingerprints at most 3 bits apart agree in one of 4 blocks of 16 bits.
 MAX_BITS, BLOCKS = 3, 4
+#: An odd number; a word's hash sums its bytes times the powers of it.
+FACTOR = 0x9E3779B97F4A7C15
 
 
 def normal(line: bytes) -> list[bytes]:
@@ -23,11 +26,30 @@ def normal(line: bytes) -> list[bytes]:
     return line.translate(ALNUM).split()
 
 
-def simhashes(words: list[bytes], sizes: np.ndarray) -> np.ndarray:
-    """SimHash of each run of ``sizes`` words (none of them empty)."""
-    octets = hashes(words).astype("<u8").view(np.uint8).reshape(-1, 8)
-    bits = np.unpackbits(octets, axis=1, bitorder="little")
-    counts = np.add.reduceat(bits, np.cumsum(sizes) - sizes, axis=0, dtype=np.int32)
+def word_keys(text: bytes) -> np.ndarray:
+    """A 64-bit hash of each word of a text whose words are parted by single spaces."""
+    found = []
+    for block in blocks(text):
+        data = np.frombuffer(block.strip() + b" ", np.uint8)
+        ends = np.flatnonzero(data == 32)
+        sizes = np.diff(ends, prepend=-1)
+        begin = ends + 1 - sizes
+        powers = np.cumprod(np.full(sizes.max(), FACTOR, np.uint64))
+        found.append(mix(np.add.reduceat(powers[np.arange(len(data)) - np.repeat(begin, sizes)] * data, begin)))
+    return np.concatenate(found)
+
+
+def simhashes(lines: list[bytes], sizes: np.ndarray) -> np.ndarray:
+    """SimHash of each line of ``sizes`` words (none of them empty), which single spaces part."""
+    octets = word_keys(b" ".join(lines)).astype("<u8").view(np.uint8).reshape(-1, 8)
+    # A byte for each bit, added 8 bytes at a time; a byte holds the sum of up to 255 words.
+    flags = np.unpackbits(octets, axis=1, bitorder="little").view(np.uint64)
+    parts = (sizes + 254) // 255
+    first = np.cumsum(parts) - parts
+    nth = np.arange(parts.sum()) - np.repeat(first, parts)
+    starts = np.repeat(np.cumsum(sizes) - sizes, parts) + 255 * nth
+    sums = np.add.reduceat(flags, starts, axis=0).view(np.uint8)
+    counts = np.add.reduceat(sums, first, axis=0, dtype=np.int32)
     return from_bits(2 * counts > sizes[:, None])
 
 
@@ -35,7 +57,7 @@ def line_table(documents: DataFrame, min_words: int) -> DataFrame:
     """doc_id, number (from 0), key (hash of the words) and SimHash of every line of ``min_words`` words or more."""
     def scan(batches):
         for batch in chunks(batches, "text", 2 << 20):
-            owners, numbers, keys, sizes, words = [], [], [], [], []
+            owners, numbers, keys, sizes = [], [], [], []
             for doc_id, data in zip(batch["doc_id"].to_pylist(), as_bytes(batch["text"])):
                 for number, line in enumerate(data.split(b"\n")):
                     if len(found := normal(line)) >= min_words:
@@ -43,11 +65,10 @@ def line_table(documents: DataFrame, min_words: int) -> DataFrame:
                         numbers.append(number)
                         keys.append(b" ".join(found))
                         sizes.append(len(found))
-                        words += found
             if keys:
                 yield pa.RecordBatch.from_pydict({
                     "doc_id": pa.array(owners, pa.int64()), "number": pa.array(numbers, pa.int32()),
-                    "key": hashes(keys).view(np.int64), "bits": simhashes(words, np.array(sizes)).view(np.int64)})
+                    "key": hashes(keys).view(np.int64), "bits": simhashes(keys, np.array(sizes)).view(np.int64)})
 
     return (documents.where("doc_id is not null").select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
             .mapInArrow(scan, "doc_id long, number int, key long, bits long"))
