@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from functools import lru_cache
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -11,8 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.llm.language_model import mix
-from starloom.llm.text import chunks
-from starloom.llm.toxicity import Ids
+from starloom.llm.text import Ids, chunks
 from starloom.llm.unigram import SPACE, Vocabulary, vocabulary
 
 #: A branch with less than e**-FAINT of all probability is among a few samples once in 10**12 texts or less.
@@ -37,6 +35,36 @@ def gumbel(u: np.ndarray) -> np.ndarray:
     return -np.log(-np.log(u))
 
 
+class Prefixes:
+    """The pieces of a vocabulary as a tree of their prefixes, searched from all places of a text at once."""
+
+    def __init__(self, words: Vocabulary):
+        nodes, whole = Ids({-1: 0}), {}  # a node's key: its parent and its last character
+        for piece in np.flatnonzero(words.normal).tolist():
+            node = 0
+            for c in words.pieces[piece]:
+                node = nodes[node << 21 | ord(c)]
+            whole[node] = piece
+        keys = np.fromiter(nodes, np.int64, len(nodes))
+        self.node = np.argsort(keys).astype(np.int32)
+        self.keys = keys[self.node]
+        self.piece = np.full(len(nodes), -1, np.int32)
+        self.piece[list(whole)] = list(whole.values())
+
+    def matches(self, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Piece, begin and end of every match; the last character is in no piece."""
+        begin, node, end, found = np.arange(len(codes), dtype=np.int32), np.zeros(len(codes), np.int64), 0, []
+        while begin.size:
+            wanted = node << 21 | codes[begin + end]
+            slot = np.searchsorted(self.keys, wanted)
+            slot[slot == len(self.keys)] = 0
+            known = self.keys[slot] == wanted
+            begin, node, end = begin[known], self.node[slot[known]].astype(np.int64), end + 1
+            whole = self.piece[node] >= 0
+            found.append((self.piece[node[whole]], begin[whole], begin[whole] + np.int32(end)))
+        return tuple(map(np.concatenate, zip(*found)))
+
+
 class Lattice:
     """All segmentations of some text segments, with the probability of each next piece.
 
@@ -45,19 +73,17 @@ class Lattice:
     behind it, their own ``node``, its log probability ``log_p`` among the options, and ``below``, the sum up to it.
     """
 
-    def __init__(self, segments: list[str], words: Vocabulary, weights: np.ndarray):
+    def __init__(self, segments: list[str], words: Vocabulary, prefixes: Prefixes, weights: np.ndarray):
         joined = BREAK.join([*segments, ""])
         sizes = np.fromiter(map(len, segments), np.int64, len(segments))
         self.start = np.cumsum(sizes + 1) - sizes - 1
         self.end = self.start + sizes
-        found = np.fromiter(chain.from_iterable(words.matches.iter(joined)), np.int32).reshape(-1, 2)
-        piece, to = found[:, 1], found[:, 0] + 1
-        length = words.lengths[piece].astype(np.int32)
-        begin = to - length
+        codes = np.frombuffer(joined.encode("utf-32-le", "surrogatepass"), np.uint32)
+        piece, begin, to = prefixes.matches(codes)
+        length = to - begin
         alone = np.ones(len(joined), bool)
         alone[begin[length == 1]] = alone[self.end] = False
         alone = np.flatnonzero(alone).astype(np.int32)
-        codes = np.frombuffer(joined.encode("utf-32-le", "surrogatepass"), np.uint32)
         weight = np.concatenate([weights[piece], np.full(len(alone), weights[words.normal].min() - 10)])
         begin, to = np.concatenate([begin, alone]), np.concatenate([to, alone + 1])
         piece = np.concatenate([piece, -codes[alone].astype(np.int32) - 1])
@@ -187,6 +213,11 @@ def token_ids(pieces: np.ndarray, words: Vocabulary) -> tuple[np.ndarray, np.nda
     return ids, many
 
 
+@lru_cache(maxsize=2)
+def prefixes_of(model: bytes) -> Prefixes:
+    return Prefixes(vocabulary(model))
+
+
 @lru_cache(maxsize=2)
 def weights_of(model: bytes, sharpness: float) -> np.ndarray:
     return log_probabilities(vocabulary(model), sharpness)
@@ -207,13 +238,13 @@ def encode(documents: DataFrame, model: bytes, samples: int = 2, sharpness: floa
     sent = documents.sparkSession.sparkContext.broadcast(model)
 
     def scan(batches):
-        words, weights = vocabulary(sent.value), weights_of(sent.value, sharpness)
+        words, prefixes, weights = vocabulary(sent.value), prefixes_of(sent.value), weights_of(sent.value, sharpness)
         split, normalise = words.segments.findall, words.processor.normalize
         for batch in chunks(batches, "text", 2 << 20):
             ids = Ids()
             texts = [split(normalise(x)) if x else [] for x in batch["text"].to_pylist()]
             segments = np.array([ids[x] for text in texts for x in text], np.int64)
-            lattice = Lattice(list(ids), words, weights)
+            lattice = Lattice(list(ids), words, prefixes, weights)
             keys = batch["doc_id"].fill_null(-1).to_numpy(zero_copy_only=False).view(np.uint64)
             rounds, left = search(lattice, segments, np.array([len(x) for x in texts]), mix(keys + np.uint64(seed)), samples)
             for sample, (own, ways, log_p) in enumerate(rounds):

@@ -19,6 +19,14 @@ ALNUM = bytes(
 ) + bytes(range(128, 256))
 
 
+class Ids(dict):
+    """Numbers words in the order in which they come up."""
+
+    def __missing__(self, word):
+        self[word] = n = len(self)
+        return n
+
+
 def blocks(data: bytes, size: int = 1 << 20) -> Iterator[bytes]:
     """The text in blocks of about ``size`` bytes, cut at white space so that no word is split."""
     start = 0

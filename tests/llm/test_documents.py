@@ -69,6 +69,18 @@ def test_phrases_and_loose_matches(spark, nothing):
     assert phrases.contamination(docs, items.limit(0)).where("contaminated").count() == 0
 
 
+def test_line_fingerprints_equal_a_count_of_bits():
+    rng = random.Random(2)
+    sizes = [1, 5, 254, 255, 256, 700]
+    rows = [" ".join(rng.choice(["ka", "é", "7", "lomi", "x" * 300]) for _ in range(n)).encode() for n in sizes]
+    expected = []
+    for row in rows:
+        own = lines.word_keys(row).tolist()
+        assert len(own) == len(row.split()) and len(set(own)) == len(set(row.split()))
+        expected.append(sum(1 << b for b in range(64) if 2 * sum(x >> b & 1 for x in own) > len(own)))
+    assert lines.simhashes(rows, np.array(sizes)).tolist() == expected
+
+
 def test_edit_distance_and_repeated_lines(spark, nothing):
     rng = random.Random(1)
     for _ in range(300):
@@ -151,7 +163,7 @@ def test_sampled_encodings_differ_repeat_and_decode(docs, nothing):
 
 def test_first_sample_follows_the_probabilities():
     words = unigram.vocabulary(tokenizer())
-    lattice = sampling.Lattice(["▁the"], words, sampling.log_probabilities(words, 0.3))
+    lattice = sampling.Lattice(["▁the"], words, sampling.Prefixes(words), sampling.log_probabilities(words, 0.3))
     n = 20_000
     rounds, _ = sampling.search(lattice, np.zeros(n, int), np.ones(n, int), sampling.mix(np.arange(n, dtype=np.uint64)), 1)
     often = Counter(map(tuple, rounds[0][1]))
