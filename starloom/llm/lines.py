@@ -74,8 +74,8 @@ def line_table(documents: DataFrame, min_words: int) -> DataFrame:
             .mapInArrow(scan, "doc_id long, number int, key long, bits long"))
 
 
-def edit_distance(a: str, b: str) -> int:
-    """Levenshtein distance, a column of the table at a time as bits of a whole number."""
+def edit_distance(a: str | list[str], b: str | list[str]) -> int:
+    """Levenshtein distance in characters or words, a column of the table at a time as bits of a whole number."""
     same = len(os.path.commonprefix([a, b]))
     a, b = a[same:], b[same:]
     same = len(os.path.commonprefix([a[::-1], b[::-1]]))
@@ -101,7 +101,13 @@ def alike(a: str, b: str, similarity: float) -> bool:
     """Whether the edit distance leaves this share of the longer line, or more."""
     longer = max(len(a), len(b))
     allowed = (1 - similarity) * longer + 1e-9
-    return abs(len(a) - len(b)) <= allowed and edit_distance(a, b) <= allowed
+    if abs(len(a) - len(b)) > allowed:
+        return False
+    x, y = a.split(" "), b.split(" ")
+    # A word that is changed, added or left out costs its characters and a space at most.
+    if edit_distance(x, y) * (max(map(len, x + y)) + 1) <= allowed:
+        return True
+    return edit_distance(a, b) <= allowed
 
 
 def with_partner(table: pa.Table) -> pa.Table:

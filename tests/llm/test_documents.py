@@ -81,6 +81,17 @@ def test_line_fingerprints_equal_a_count_of_bits():
     assert lines.simhashes(rows, np.array(sizes)).tolist() == expected
 
 
+def test_alike_lines_are_those_within_the_edit_distance():
+    rng, seen = random.Random(4), set()
+    for _ in range(2000):
+        a = [rng.choice(["ka", "lomi", "teru", "é"]) for _ in range(rng.randint(1, 30))]
+        b = [w for w in a for w in rng.choices([[w], [], [w, "po"], ["shana"]], [12, 1, 1, 1])[0]]
+        a, b = " ".join(a), " ".join(b)
+        seen.add(expected := lines.edit_distance(a, b) <= 0.2 * max(len(a), len(b)) + 1e-9)
+        assert lines.alike(a, b, 0.8) == expected
+    assert seen == {True, False}
+
+
 def test_edit_distance_and_repeated_lines(spark, nothing):
     rng = random.Random(1)
     for _ in range(300):
