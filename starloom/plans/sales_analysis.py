@@ -219,17 +219,18 @@ def sales_by_supplier(star: Star, products: DataFrame) -> DataFrame:
 def sales_rollup_country_city(star: Star) -> DataFrame:
     """Revenue and distinct orders per (country, city), per country, and overall.
 
-    ``rollup`` computes the three levels in one aggregation; ``grouping_id`` tells a subtotal
-    from a data null.
+    ``grouping_id`` tells a subtotal from a data null. The overall row comes from a global
+    aggregate, so that it is there when nothing was sold.
     """
     joined = join_dimension(customer_order_totals(star.fact), star.customers, "CustomerID", "CustomerKey")
     agg = (joined.rollup(F.col("CustomerCountry").alias("Country"), F.col("CustomerCity").alias("City"))
            .agg(F.sum("_sales").alias("TotalSales"), total_orders(), F.grouping_id().alias("_gid")))
-    level = (F.when(F.col("_gid") == 0, F.lit("city")).when(F.col("_gid") == 1, F.lit("country"))
-             .otherwise(F.lit("all")))
-    return agg.select(level.alias("Level"), "Country", "City", "TotalSales", "TotalOrders")
-
-
+    level = F.when(F.col("_gid") == 0, F.lit("city")).otherwise(F.lit("country"))
+    none = F.lit(None).cast("string")
+    overall = joined.agg(F.sum("_sales").alias("TotalSales"), total_orders()).select(
+        F.lit("all").alias("Level"), none.alias("Country"), none.alias("City"), "TotalSales", "TotalOrders")
+    return agg.where("_gid < 3").select(
+        level.alias("Level"), "Country", "City", "TotalSales", "TotalOrders").unionByName(overall)
 
 
 def returns_by_category(star: Star) -> DataFrame:

@@ -135,3 +135,21 @@ def test_reporting_cycle_terminates(spark):
     fact = spark.createDataFrame([(10, 3, D("5"))], "OrderID bigint, EmployeeID bigint, SalesAmount decimal(37,8)")
     got = {r["EmployeeID"]: (r["TeamSize"], r["TeamSales"]) for r in manager_rollup_sales(emp, fact).collect()}
     assert got[1] == (3, D("5")) and got[2] == (3, D("5")) and got[3] == (1, D("5"))
+
+
+def test_long_reporting_line_needs_no_session_setting(spark):
+    from starloom.plans.hierarchy import manager_rollup_sales
+    # Made-up employees: each reports to the one before, 150 levels deep.
+    emp = spark.createDataFrame([(i, i - 1 if i else None) for i in range(150)], "EmployeeID bigint, ReportsTo bigint")
+    fact = spark.createDataFrame([(10, 149, D("5"))], "OrderID bigint, EmployeeID bigint, SalesAmount decimal(37,8)")
+    setting = "spark.sql.cteRecursionLevelLimit"
+    before = spark.conf.get(setting)
+    got = {r["EmployeeID"]: (r["Depth"], r["TeamSize"], r["TeamSales"]) for r in manager_rollup_sales(emp, fact).collect()}
+    assert got == {i: (i, 150 - i, D("5")) for i in range(150)}
+    assert spark.conf.get(setting) == before
+
+
+def test_rollup_of_no_sales_has_its_total_row(spark):
+    from starloom.plans.sales_analysis import sales_rollup_country_city
+    rows = sales_rollup_country_city(build_star(make_sources(spark))).collect()
+    assert [tuple(r) for r in rows] == [("all", None, None, None, 0)]
