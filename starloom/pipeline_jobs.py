@@ -6,13 +6,13 @@ cluster) unless ``out_dir`` is given. Each job returns a small status DataFrame.
 
 from __future__ import annotations
 
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.plans import notebook, pipeline
-from starloom.plans.star import build_star
+from starloom.plans.star import STAR_FIELDS, Star, build_star
 from starloom.session import path_join, scratch_dir
 from starloom.sources.extract import extract, extract_optional, read_sources
 from starloom.sources.tables import LEGACY_TABLES, PRIMARY_TABLES, FileSource
@@ -86,11 +86,18 @@ def warehouse_scan(spark: SparkSession, source_dir: str, root: str | None = None
 
 
 def report_notebook_run(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
-    """Load the warehouse, open it and run every notebook report; (Report, RowCount) per report."""
-    _, warehouse = _etl(spark, source_dir, root, FileSource(source_dir, dict(LEGACY_TABLES)))
-    return notebook.run_notebook(pipeline.open_star(warehouse))
+    """Load the warehouse, then store every notebook report from it; (Report, RowCount) per report."""
+    base = root or scratch_dir(spark, "notebook")
+    _, warehouse = _etl(spark, source_dir, base, FileSource(source_dir, dict(LEGACY_TABLES)))
+    return notebook.run_notebook(pipeline.open_star(warehouse), scratch_dir(spark, "reports"))
 
 
-def report_text_lines(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The notebook's printed summary lines, computed from the star built from the sources."""
-    return notebook.report_text_lines(build_star(read_sources(spark, source_dir)))
+def sales_report_book(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Store the seven reports as tables under ``out_dir`` and return the lines printed from them."""
+    folder = out_dir or scratch_dir(spark, "reports")
+    star = build_star(read_sources(spark, source_dir))
+    path = path_join(folder, "fact")  # built once for all reports
+    star.fact.write.parquet(path)
+    tables = {field: partial(getattr, star, field) for field in STAR_FIELDS}
+    stored_fact = Star(star.dates_cover_fact, **tables | {"fact": spark.read.parquet(path)})
+    return notebook.printed_lines(notebook.store_reports(stored_fact, folder))

@@ -1,110 +1,116 @@
-"""The reporting notebook as a batch job: the seven reports, shares, top cuts and text summaries.
+"""The reporting notebook as a batch job: seven stored reports, their top cuts and printed lines.
 
-Charts are not drawn; every chart's data is one of the report DataFrames. The printed summaries
-become rows of text with money labels built by Spark expressions.
+Each report is computed once and written as a table. Cuts and lines read those small tables, never
+the fact. Charts are not drawn; every chart's data is one of the tables.
 """
 
 from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom.functions import money_label
 from starloom.plans import reports
 from starloom.plans.star import Star
+from starloom.session import path_join
 
 
-def notebook_reports(star: Star) -> dict[str, DataFrame]:
-    """Every table the notebook shows, by name."""
-    monthly = reports.monthly_sales(star)
-    performance = reports.employee_performance(star)
-    volume = reports.category_volume(star)
-    share = reports.category_share(volume)
-    by_country = reports.sales_by_country(star)
-    status = reports.shipping_status(star.fact)
-    products = reports.product_sales(star)
-    return {
-        "monthly_sales": monthly,
-        "monthly_sales_summary": reports.monthly_sales_summary(monthly),
-        "employee_performance": performance,
-        "top_employees": reports.top_employees(performance, 3),
-        "category_volume": volume,
-        "category_share": share,
-        "category_comparison": reports.category_comparison(volume),
-        "top_categories": reports.top_categories(share, 3),
+def store_reports(star: Star, folder: str) -> dict[str, DataFrame]:
+    """Write the seven reports as Parquet tables under ``folder`` and return them as stored."""
+    built = {
+        "monthly_sales": reports.monthly_sales(star),
+        "employee_performance": reports.employee_performance(star),
+        "category_share": reports.category_share(reports.category_volume(star)),
         "fact_kpis": reports.fact_kpis(star.fact),
-        "sales_by_country": by_country,
-        "top_countries": reports.top_countries(by_country, 10),
-        "shipping_status": status,
-        "shipping_share": reports.shipping_share(status),
-        "product_sales": products,
-        "top_products": reports.top_products(products, 10),
+        "sales_by_country": reports.sales_by_country(star),
+        "shipping_share": reports.shipping_share(reports.shipping_status(star.fact)),
+        "product_sales": reports.product_sales(star),
+    }
+    stored = {}
+    for name, report in built.items():
+        path = path_join(folder, name)
+        report.write.parquet(path)
+        stored[name] = report.sparkSession.read.parquet(path)
+    return stored
+
+
+def report_cuts(stored: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """The notebook's summary, comparison and top cuts, from the stored reports."""
+    return {
+        "monthly_sales_summary": reports.monthly_sales_summary(stored["monthly_sales"]),
+        "top_employees": reports.top_employees(stored["employee_performance"], 3),
+        "category_comparison": reports.category_comparison(stored["category_share"]),
+        "top_categories": reports.top_categories(stored["category_share"], 3),
+        "top_countries": reports.top_countries(stored["sales_by_country"], 10),
+        "top_products": reports.top_products(stored["product_sales"], 10),
     }
 
 
-def _lines(df: DataFrame, section: str, text) -> DataFrame:
-    return df.select(F.lit(section).alias("Section"), F.col("_order").cast("int").alias("LineNo"),
-                     text.alias("Text"))
-
-
-def report_text_lines(star: Star) -> DataFrame:
-    """The printed summary lines: (Section, LineNo, Text), money as '$1,234.56'."""
-    monthly = reports.monthly_sales(star)
-    summary = reports.monthly_sales_summary(monthly)
-    s = summary.select(F.explode(F.array(
-        F.struct(F.lit(1).alias("_order"), F.concat(F.lit("Period: "), F.col("FirstYearMonth"), F.lit(" to "),
-                                                     F.col("LastYearMonth")).alias("t")),
-        F.struct(F.lit(2).alias("_order"), F.concat(F.lit("Total revenue: "), money_label("TotalSales")).alias("t")),
-        F.struct(F.lit(3).alias("_order"), F.concat(F.lit("Mean monthly revenue: "),
-                                                     money_label("MeanMonthlySales")).alias("t")),
-        F.struct(F.lit(4).alias("_order"), F.concat(F.lit("Best month: "), money_label("MaxMonthlySales"),
-                                                     F.lit(" ("), F.col("BestMonthLabel"), F.lit(")")).alias("t")),
-        F.struct(F.lit(5).alias("_order"), F.concat(F.lit("Worst month: "), money_label("MinMonthlySales"),
-                                                     F.lit(" ("), F.col("WorstMonthLabel"), F.lit(")")).alias("t")),
-    )).alias("x")).select("x.*")
-    parts = [_lines(s, "monthly_sales", F.col("t"))]
-
-    emp = reports.top_employees(reports.employee_performance(star), 3).withColumn("_order", F.col("Rank"))
-    parts.append(_lines(emp, "top_employees", F.concat(
-        F.col("Rank").cast("string"), F.lit(". "), F.coalesce(F.col("EmployeeName"), F.lit("")), F.lit(": "),
-        money_label("TotalSales"), F.lit(" ("), F.col("TotalOrders").cast("string"), F.lit(" orders)"))))
-
-    cat = reports.top_categories(reports.category_share(reports.category_volume(star)), 3) \
-        .withColumn("_order", F.col("Rank"))
-    parts.append(_lines(cat, "top_categories", F.concat(
-        F.col("Rank").cast("string"), F.lit(". "), F.coalesce(F.col("CategoryName"), F.lit("")), F.lit(": "),
-        F.col("TotalQuantity").cast("string"), F.lit(" units ("), F.col("Percentage").cast("string"),
-        F.lit("%) - revenue: "), money_label("TotalSales"))))
-
-    ctry = reports.top_countries(reports.sales_by_country(star), 5).withColumn("_order", F.col("Rank"))
-    parts.append(_lines(ctry, "top_countries", F.concat(
-        F.col("Rank").cast("string"), F.lit(". "), F.coalesce(F.col("Country"), F.lit("")), F.lit(": "),
-        money_label("TotalSales"), F.lit(" ("), F.col("TotalOrders").cast("string"), F.lit(" orders, "),
-        F.col("TotalCustomers").cast("string"), F.lit(" customers)"))))
-
-    ship = reports.shipping_share(reports.shipping_status(star.fact)) \
-        .withColumn("_order", F.when(F.col("ShippingStatus").startswith("Non"), 2).otherwise(1))
-    parts.append(_lines(ship, "shipping_status", F.concat(
-        F.col("ShippingStatus"), F.lit(": "), F.col("OrderCount").cast("string"), F.lit(" lines ("),
-        F.format_number(F.col("Percentage"), 1), F.lit("%) - revenue: "), money_label("TotalSales"))))
-
-    prod = reports.top_products(reports.product_sales(star), 5).withColumn("_order", F.col("Rank"))
-    parts.append(_lines(prod, "top_products", F.concat(
-        F.col("Rank").cast("string"), F.lit(". "), F.coalesce(F.col("ProductName"), F.lit("")), F.lit(": "),
-        money_label("TotalSales"), F.lit(" ("), F.col("TotalQuantity").cast("string"), F.lit(" units)"))))
-    return reduce(DataFrame.unionByName, parts)
-
-
-def run_notebook(star: Star) -> DataFrame:
-    """Compute every report and the text lines; returns (Report, RowCount) for each.
-
-    Each report is a small aggregate; they are counted in one stacked job so the fact is read by
-    one plan per report rather than once per action.
+def _line(*parts: str | Column) -> Column:
+    return F.concat(*[F.lit(p) if isinstance(p, str) else p for p in parts])
+
+
+def _text(name: str) -> Column:
+    return F.coalesce(F.col(name), F.lit("None"))
+
+
+def _number(name: str) -> Column:
+    return F.coalesce(F.col(name).cast("string"), F.lit("nan"))
+
+
+def _money(name: str) -> Column:
+    return F.coalesce(money_label(name), F.lit("$nan"))
+
+
+def printed_lines(stored: dict[str, DataFrame]) -> DataFrame:
+    """The lines printed under the reports: (Report, Line, Text), in the notebook's French.
+
+    A missing text prints 'None' and a missing number 'nan'. The KPI report has no lines.
     """
-    tables = notebook_reports(star)
-    tables["report_text_lines"] = report_text_lines(star)
-    parts = [df.select(F.lit(name).alias("Report")) for name, df in tables.items()]
-    stacked = reduce(DataFrame.unionByName, parts)
-    return stacked.groupBy("Report").agg(F.count(F.lit(1)).alias("RowCount"))
+    summary = reports.monthly_sales_summary(stored["monthly_sales"]).select(F.posexplode(F.array(
+        _line("Période: ", _text("FirstYearMonth"), " à ", _text("LastYearMonth")),
+        _line("CA Total: ", _money("TotalSales")),
+        _line("CA Moyen mensuel: ", _money("MeanMonthlySales")),
+        _line("CA Maximum: ", _money("MaxMonthlySales"), " (", _text("BestMonthLabel"), ")"),
+        _line("CA Minimum: ", _money("MinMonthlySales"), " (", _text("WorstMonthLabel"), ")"),
+    )).alias("place", "Text")).select((F.col("place") + 1).alias("Rank"), "Text")
+    rank, sales = _line(_number("Rank"), ". "), _money("TotalSales")
+    employees = _line(rank, _text("EmployeeName"), ": ", sales, " (", _number("TotalOrders"), " commandes)")
+    categories = _line(rank, _text("CategoryName"), ": ", _number("TotalQuantity"), " unités (",
+                       _number("Percentage"), "%) - CA: ", sales)
+    countries = _line(rank, _text("Country"), ": ", sales, " (", _number("TotalOrders"), " commandes, ",
+                      _number("TotalCustomers"), " clients)")
+    products = _line(rank, _text("ProductName"), " (", _text("CategoryName"), "): ", sales, " (",
+                     _number("TotalQuantity"), " unités)")
+    shipping = _line(_text("ShippingStatus"), ": ", _number("OrderCount"), " lignes (", _number("Percentage"),
+                     "%) - CA: ", sales)
+    # The two statuses print in the order of their names.
+    statuses = stored["shipping_share"].agg(F.sort_array(F.collect_list(F.struct(
+        "ShippingStatus", "OrderCount", "Percentage", "TotalSales"))).alias("rows"))
+    statuses = statuses.select(F.posexplode("rows")).select((F.col("pos") + 1).alias("Rank"), "col.*")
+    lines = {
+        "monthly_sales": summary,
+        "employee_performance": reports.top_employees(stored["employee_performance"], 3).select("Rank", employees.alias("Text")),
+        "category_share": reports.top_categories(stored["category_share"], 3).select("Rank", categories.alias("Text")),
+        "sales_by_country": reports.top_countries(stored["sales_by_country"], 5).select("Rank", countries.alias("Text")),
+        "shipping_share": statuses.select("Rank", shipping.alias("Text")),
+        "product_sales": reports.top_products(stored["product_sales"], 5).select("Rank", products.alias("Text")),
+    }
+    return reduce(DataFrame.unionByName, [
+        df.select(F.lit(name).alias("Report"), F.col("Rank").cast("int").alias("Line"), "Text")
+        for name, df in lines.items()])
+
+
+def run_notebook(star: Star, folder: str) -> DataFrame:
+    """Store the reports, their cuts and the printed lines under ``folder``; (Report, RowCount) for each."""
+    stored = store_reports(star, folder)
+    derived = report_cuts(stored) | {"printed_lines": printed_lines(stored)}
+    for name, df in derived.items():
+        path = path_join(folder, name)
+        df.write.parquet(path)
+        stored[name] = df.sparkSession.read.parquet(path)
+    return reduce(DataFrame.unionByName, [
+        df.agg(F.count(F.lit(1)).alias("RowCount")).select(F.lit(name).alias("Report"), "RowCount")
+        for name, df in stored.items()])
