@@ -192,3 +192,20 @@ def test_secret_scan_on_held_out_findings(spark, nothing):
     held_out = [r.secret == bool(r.doc_id % 2) for r in found if r.doc_id >= 120]
     assert len(found) == 200 and len(held_out) == 80 and sum(held_out) >= 78
     assert secrets.scan(nothing, findings).count() == 0
+
+
+def test_every_credential_of_a_word_is_a_candidate(spark):
+    key, other = "AKIA" + "MADEUPFORTHETEST", "0123456789abcdef" * 2  # made up
+    docs = spark.createDataFrame([
+        (1, f"export aws_secret_access_key={other} now"), (2, f'{{"long_name_of_the_key":"{key}","b":"{other}"}}'),
+        (3, f"token {key}")], "doc_id long, text string")
+    found = {(r.doc_id, r.position, r.part): (r.value, r.lead) for r in secrets.candidates(docs).collect()}
+    assert found == {
+        (1, 1, 0): ("aws_secret_access_key", ""), (1, 1, 1): (other, "aws_secret_access_key="),
+        (2, 0, 0): ("long_name_of_the_key", '{"'), (2, 0, 1): (key, 'long_name_of_the_key":"'),
+        (2, 0, 2): (other, f'{key}","b":"'), (3, 1, 0): (key, "")}
+    features = {(r.doc_id, r.part): (r.assigned, r.named)
+                for r in secrets.with_features(secrets.candidates(docs), ["now"]).collect()}
+    assert features[1, 1] == (True, True) and features[3, 0] == (False, True)
+    nothing_learnt = secrets.scan(docs, spark.createDataFrame([], "doc_id long, position int, is_secret boolean"))
+    assert nothing_learnt.where("secret").count() == 6
