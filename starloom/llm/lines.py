@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 
 import numpy as np
 import pyarrow as pa
@@ -19,6 +20,8 @@ from starloom.session import scratch_dir
 MAX_BITS, BLOCKS = 3, 4
 #: An odd number; a word's hash sums its bytes times the powers of it.
 FACTOR = 0x9E3779B97F4A7C15
+#: A UTF-8 character of a script that puts no spaces between words: Chinese, Japanese, Thai, Lao, Burmese, Khmer.
+UNSPACED = re.compile(rb"[\xe3-\xe9]..|\xe0[\xb8-\xbb].|\xe1[\x80-\x82\x9e\x9f].|\xf0[\xa0-\xb3]..", re.S)
 
 
 def normal(line: bytes) -> list[bytes]:
@@ -26,6 +29,11 @@ def normal(line: bytes) -> list[bytes]:
     return line.translate(ALNUM).split()
 
 
+def features(key: bytes) -> list[bytes]:
+    """What a line's SimHash is made of: its words, or characters where a script has no spaces."""
+    return (key if key.isascii() else UNSPACED.sub(rb" \g<0> ", key)).split()
+
+
 def word_keys(text: bytes) -> np.ndarray:
     """A 64-bit hash of each word of a text whose words are parted by single spaces."""
     found = []
@@ -53,22 +61,33 @@ def simhashes(lines: list[bytes], sizes: np.ndarray) -> np.ndarray:
     return from_bits(2 * counts > sizes[:, None])
 
 
-def line_table(documents: DataFrame, min_words: int) -> DataFrame:
-    """doc_id, number (from 0), key (hash of the words) and SimHash of every line of ``min_words`` words or more."""
+def line_table(documents: DataFrame, min_chars: int) -> DataFrame:
+    """doc_id, number (from 0) and key of every line that is not blank, and the SimHash of those of ``min_chars`` or more.
+
+    The key is a hash of the words, or of the line itself if it has none.
+    """
     def scan(batches):
         for batch in chunks(batches, "text", 2 << 20):
-            owners, numbers, keys, sizes = [], [], [], []
+            owners, numbers, keys, long, parts = [], [], [], [], []
             for doc_id, data in zip(batch["doc_id"].to_pylist(), as_bytes(batch["text"])):
                 for number, line in enumerate(data.split(b"\n")):
-                    if len(found := normal(line)) >= min_words:
-                        owners.append(doc_id)
-                        numbers.append(number)
-                        keys.append(b" ".join(found))
-                        sizes.append(len(found))
+                    if not (line := line.strip()):
+                        continue
+                    key = b" ".join(normal(line))
+                    if key and len(key) >= min_chars and len(key.decode("utf-8", "replace")) >= min_chars:
+                        long.append(len(keys))
+                        parts.append(features(key))
+                    owners.append(doc_id)
+                    numbers.append(number)
+                    keys.append(key or b" " + line)
             if keys:
+                bits, known = np.zeros(len(keys), np.int64), np.zeros(len(keys), bool)
+                if long:
+                    known[long] = True
+                    bits[long] = simhashes([b" ".join(x) for x in parts], np.array([len(x) for x in parts])).view(np.int64)
                 yield pa.RecordBatch.from_pydict({
                     "doc_id": pa.array(owners, pa.int64()), "number": pa.array(numbers, pa.int32()),
-                    "key": hashes(keys).view(np.int64), "bits": simhashes(keys, np.array(sizes)).view(np.int64)})
+                    "key": hashes(keys).view(np.int64), "bits": pa.array(bits, mask=~known)})
 
     return (documents.where("doc_id is not null").select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
             .mapInArrow(scan, "doc_id long, number int, key long, bits long"))
@@ -151,23 +170,23 @@ def links(table: pa.Table, similarity: float) -> pa.Table:
     return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
 
 
-def repeated_lines(documents: DataFrame, min_words: int = 5, similarity: float = 0.8,
+def repeated_lines(documents: DataFrame, min_chars: int = 9, similarity: float = 0.8,
                    shard_rows: int = 50_000) -> DataFrame:
     """Lines to remove so that one of each connected group of alike lines is left: doc_id, numbers.
 
-    Lines are alike if their words are equal, or if their SimHashes are at most 3 bits apart and their
-    edit similarity is ``similarity`` or more. The one that stays is the first by doc_id and number.
+    Lines are alike if their words are equal, or if both have ``min_chars`` characters or more, their SimHashes
+    are at most 3 bits apart and their edit similarity is ``similarity`` or more. The one that stays is the first by doc_id and number.
     """
     spark = documents.sparkSession
     folder = scratch_dir(spark, "lines")
-    line_table(documents, min_words).write.parquet(f"{folder}/all")
+    line_table(documents, min_chars).write.parquet(f"{folder}/all")
     every = spark.read.parquet(f"{folder}/all")
     (every.groupBy("key", "bits").agg(F.min(F.struct("doc_id", "number")).alias("first"), F.count("*").alias("n"))
      .write.parquet(f"{folder}/distinct"))
     distinct = spark.read.parquet(f"{folder}/distinct")
     shards = distinct.count() // shard_rows + 1
     slot = lambda k: F.shiftrightunsigned("bits", 16 * k).bitwiseAND(0xFFFF) * BLOCKS + k
-    slots = distinct.select("key", "bits", F.explode(F.array(*map(slot, range(BLOCKS)))).alias("slot"))
+    slots = distinct.where("bits is not null").select("key", "bits", F.explode(F.array(*map(slot, range(BLOCKS)))).alias("slot"))
     shard = F.pmod(F.xxhash64("slot"), F.lit(shards * BLOCKS))
     (slots.groupBy(shard).applyInArrow(with_partner, "key long, bits long, slot long")
      .write.parquet(f"{folder}/near"))
@@ -195,15 +214,15 @@ def repeated_lines(documents: DataFrame, min_words: int = 5, similarity: float =
             .groupBy("doc_id").agg(F.collect_set("number").alias("numbers")))
 
 
-def without_repeated_lines(documents: DataFrame, min_words: int = 5, similarity: float = 0.8) -> DataFrame:
+def without_repeated_lines(documents: DataFrame, min_chars: int = 9, similarity: float = 0.8) -> DataFrame:
     """The documents without lines that repeat an earlier one, and how many each lost (``lines_removed``).
 
     Takes ``doc_id`` and ``text``; all columns are returned, ``text`` shortened (a column that is
-    already called ``lines_removed`` is replaced). Lines of fewer than ``min_words`` words always
-    stay. A null text stays null; a text whose lines all repeat becomes empty. Rows without doc_id are
+    already called ``lines_removed`` is replaced). Lines of fewer than ``min_chars`` characters only go
+    if they repeat one exactly, but for case and punctuation. Blank lines stay. A null text stays null; a text whose lines all repeat becomes empty. Rows without doc_id are
     neither changed nor compared; rows with one doc_id are edited alike. No rows give none.
     """
-    drop = repeated_lines(documents, min_words, similarity).select(F.col("doc_id").alias("_id"), "numbers")
+    drop = repeated_lines(documents, min_chars, similarity).select(F.col("doc_id").alias("_id"), "numbers")
     joined = documents.drop("lines_removed").join(drop, F.col("doc_id").cast("long") == F.col("_id"), "left")
     left = F.filter(F.split("text", "\n", -1), lambda _, i: ~F.array_contains("numbers", i))
     text = F.when(F.col("numbers").isNull(), F.col("text")).otherwise(F.array_join(left, "\n"))

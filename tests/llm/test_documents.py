@@ -107,11 +107,23 @@ def test_edit_distance_and_repeated_lines(spark, nothing):
         (1, f"{long}\nyes\nonly here are these five words", "k"), (2, f"{long.upper()}!\nyes", "k"), (3, None, "k"), (4, "", "k"),
         (5, f"own line with enough words in it\n{long} changed", "k"), (None, long, "k")], "doc_id long, text string, number string")
     out = {r.doc_id: r.text for r in lines.without_repeated_lines(docs).collect()}
-    assert out == {1: f"{long}\nyes\nonly here are these five words", 2: "yes", 3: None, 4: "",
+    assert out == {1: f"{long}\nyes\nonly here are these five words", 2: "", 3: None, 4: "",
                    5: "own line with enough words in it", None: long}
     assert lines.without_repeated_lines(nothing).count() == 0
 
 
+def test_short_lines_and_scripts_without_spaces(spark):
+    rng = random.Random(6)
+    chinese = "".join(chr(rng.randrange(0x4E00, 0x9000)) for _ in range(400))  # made up
+    near = chinese[:200] + "好" + chinese[201:]
+    docs = spark.createDataFrame([
+        (1, f"All rights reserved.\n\n***\n{chinese}\nสวัสดี"), (2, "First\nall rights reserved\n\n***\n---\nสวัสดี"),
+        (3, f"{near}\nAll rights\n\n"), (4, chinese)], "doc_id long, text string")
+    out = {r.doc_id: (r.text, r.lines_removed) for r in lines.without_repeated_lines(docs).collect()}
+    assert out == {1: (f"All rights reserved.\n\n***\n{chinese}\nสวัสดี", 0), 2: ("First\n\n---", 3),
+                   3: ("All rights\n\n", 1), 4: ("", 1)}
+
+
 def test_language_model_base_scores(docs, nothing):
     found = language_model.score(docs, F.col("doc_id") % 3 != 0, head_rows=10).collect()
     tokens = {i: (t or "").lower().split() + [None] for i, t in texts()}
