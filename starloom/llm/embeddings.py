@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.llm.components import Forest, connected_components
+from starloom.llm.language_model import mix
 from starloom.session import scratch_dir
 
 
@@ -28,14 +29,17 @@ def units(rows: pa.Array) -> np.ndarray:
     return flat / np.linalg.norm(flat, axis=1, keepdims=True)
 
 
-def links(points: DataFrame, threshold: float, cell_rows: int, max_pivots: int) -> DataFrame:
-    """For each of ``points`` (grp, vector, id, n) and cell: how many vectors it links with there, and a
-    member of its connected set in that cell.
+def deal(points: DataFrame, threshold: float, cell_rows: int, max_pivots: int) -> DataFrame:
+    """Packs of ``points`` (grp, vector, id, n) to compare: grp, cell, one, two, second, vectors, ids, n.
 
     A vector lives in the cell of its nearest pivot. Two unit vectors within ``reach`` of each other
     differ by ``reach`` at most in their distance to any pivot, so a vector is copied only to the
     cells whose pivot is less than twice ``reach`` further away than its own. A pair meets in one
     cell: the later of its two.
+
+    Many vectors may visit one cell, so its own and its visiting vectors are cut into blocks of about
+    ``cell_rows``. Block ``one`` of its own meets every later block ``two``, visiting ones last, and itself;
+    ``second`` tells whose vectors a pack holds.
     """
     reach = math.sqrt(2 - 2 * threshold) + 1e-9
     rows_per_pivot = max(cell_rows, points.count() // max_pivots + 1)
@@ -44,7 +48,8 @@ def links(points: DataFrame, threshold: float, cell_rows: int, max_pivots: int)
         grp: units(chosen.filter(pc.equal(chosen["grp"], grp))["vector"].combine_chunks())
         for grp in chosen["grp"].unique().to_pylist()}
 
-    def deal(batches):
+    def cells(batches):
+        """Group, cell, vectors, ids and counts, and which of the vectors live there."""
         for batch in batches:
             groups = batch["grp"].dictionary_encode()
             for code, grp in enumerate(groups.dictionary.to_pylist()):
@@ -54,36 +59,73 @@ def links(points: DataFrame, threshold: float, cell_rows: int, max_pivots: int)
                 away = np.zeros((len(vectors), 1)) if not len(centres) else np.sqrt(
                     np.maximum(0, 2 - 2 * vectors @ centres.T))
                 home = away.argmin(axis=1)
-                rows = []
                 for cell in range(away.shape[1]):
                     near = (home <= cell) & (away[:, cell] <= away.min(axis=1) + 2 * reach)
                     if near.any():
-                        rows.append((grp, cell, vectors[near].tobytes(), ids[near].tobytes(), n[near].tobytes(),
-                                     (home[near] == cell).tobytes()))
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(x) for x in zip(*rows)], ["grp", "cell", "vectors", "ids", "n", "home"])
+                        yield grp, cell, vectors[near], ids[near], n[near], home[near] == cell
+
+    def measure(batches):
+        for grp, cell, _, ids, _, at_home in cells(batches):
+            yield pa.RecordBatch.from_pydict({
+                "grp": [grp], "cell": [cell], "own": [int(at_home.sum())], "visiting": [int((~at_home).sum())]})
+
+    sizes = points.mapInArrow(measure, "grp string, cell long, own long, visiting long").groupBy("grp", "cell").agg(
+        F.sum("own").alias("own"), F.sum("visiting").alias("visiting"))
+    parts = {(r.grp, r.cell): (-(-r.own // cell_rows), -(-r.visiting // cell_rows))
+             for r in sizes.where(F.greatest("own", "visiting") > cell_rows).collect()}
+    names = ["grp", "cell", "one", "two", "second", "vectors", "ids", "n"]
+
+    def pack(batches):
+        rows, held = [], 0
+        for grp, cell, vectors, ids, n, at_home in cells(batches):
+            own, visiting = parts.get((grp, cell), (1, int(grp in pivots)))
+            spread = mix(ids.view(np.uint64))
+            block = np.where(at_home, spread % np.uint64(own), np.uint64(own) + spread % np.uint64(max(visiting, 1))).astype(np.int64)
+            for b in np.unique(block).tolist():
+                data = [x[block == b].tobytes() for x in (vectors, ids, n)]
+                meets = [(a, b, True) for a in range(min(b, own))]
+                if b < own:
+                    meets += [(b, c, False) for c in range(b, own + visiting)]
+                for meeting in meets:
+                    rows.append((grp, cell, *meeting, *data))
+                    held += len(data[0])
+                    if held > 8 << 20:
+                        yield pa.RecordBatch.from_arrays([pa.array(x) for x in zip(*rows)], names)
+                        rows, held = [], 0
+        if rows:
+            yield pa.RecordBatch.from_arrays([pa.array(x) for x in zip(*rows)], names)
+
+    return points.mapInArrow(
+        pack, "grp string, cell long, one long, two long, second boolean, vectors binary, ids binary, n binary")
 
+
+def links(points: DataFrame, threshold: float, cell_rows: int, max_pivots: int) -> DataFrame:
+    """For each of ``points`` (grp, vector, id, n) and pair of blocks: how many vectors it links with there, and
+    a member of its connected set there."""
     def join(table: pa.Table) -> pa.Table:
+        alone = table["one"][0] == table["two"][0]
+        table = table.sort_by("second")
         packed = lambda name, kind: np.frombuffer(b"".join(table[name].to_pylist()), kind)
-        ids = packed("ids", np.int64)
-        order = np.argsort(ids)
-        ids, n = ids[order], packed("n", np.int64)[order]
-        vectors = packed("vectors", np.float64).reshape(len(ids), -1)[order]
-        at_home = packed("home", np.bool_)[order]
-        home, found, forest = np.flatnonzero(at_home), np.zeros(len(ids), np.int64), Forest(len(ids))
-        for start in range(0, len(home), 512):
-            own = home[start:start + 512]
-            linked = vectors[own] @ vectors.T >= threshold
-            linked[np.arange(len(own)), own] = False
+        ids, n = packed("ids", np.int64), packed("n", np.int64)
+        vectors = packed("vectors", np.float64).reshape(len(ids), -1)
+        size = sum(len(x) // 8 for x, second in zip(table["ids"].to_pylist(), table["second"].to_pylist()) if not second)
+        others = 0 if alone else size  # where the vectors to compare with begin
+        found, forest = np.zeros(len(ids), np.int64), Forest(len(ids))
+        for start in range(0, size, 512):
+            own = np.arange(start, min(start + 512, size))
+            linked = vectors[own] @ vectors[others:].T >= threshold
+            if alone:
+                linked[np.arange(len(own)), own] = False
+            else:
+                found[others:] += n[own] @ linked
             a, b = np.nonzero(linked)
-            forest.join(own[a], b)
-            found[own] += linked @ n
-            found += np.where(at_home, 0, n[own] @ linked)
+            forest.join(own[a], others + b)
+            found[own] += linked @ n[others:]
         some = found > 0
         return pa.table({"id": ids[some], "found": found[some], "root": ids[forest.roots(np.flatnonzero(some))]})
 
-    return (points.mapInArrow(deal, "grp string, cell long, vectors binary, ids binary, n binary, home binary")
-            .groupBy("grp", "cell").applyInArrow(join, "id long, found long, root long"))
+    return deal(points, threshold, cell_rows, max_pivots).groupBy("grp", "cell", "one", "two").applyInArrow(
+        join, "id long, found long, root long")
 
 
 def near_duplicates(embeddings: DataFrame, threshold: float = 0.93, cell_rows: int = 8192,
@@ -97,7 +139,8 @@ def near_duplicates(embeddings: DataFrame, threshold: float = 0.93, cell_rows: i
     vectors link, repeated rows included. No rows give none.
 
     Equal vectors are joined as one point with a count, so copies are never compared with each other.
-    Pivots are ordinary rows, one in ``cell_rows`` and about ``max_pivots`` at most.
+    Pivots are ordinary rows, one in ``cell_rows`` and about ``max_pivots`` at most. A task compares two
+    blocks of about ``cell_rows`` vectors, however many a label has.
     """
     spark = embeddings.sparkSession
     folder = scratch_dir(spark, "embeddings")

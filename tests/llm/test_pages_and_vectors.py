@@ -41,3 +41,15 @@ def test_vectors_equal_brute_force(spark):
         assert [found[i].component_id for i in range(len(unit))] == component.tolist()
         assert all(found[i].n_links == 0 and found[i].kept for i in found if i >= 100)
     assert embeddings.near_duplicates(table.limit(0)).count() == 0
+
+
+def test_no_task_holds_a_whole_cell(spark):
+    rng = np.random.default_rng(8)
+    rows = [("g", v.tolist(), i, 1) for i, v in enumerate(rng.standard_normal((1500, 16)))]
+    points = spark.createDataFrame(rows, "grp string, vector array<double>, id long, n long")
+    sizes, met = {}, set()
+    for r in embeddings.deal(points, 0.93, cell_rows=100, max_pivots=4096).collect():
+        ids = np.frombuffer(r.ids, np.int64)
+        sizes[r.cell, r.one, r.two] = sizes.get((r.cell, r.one, r.two), 0) + len(ids)
+        met.update(ids.tolist())
+    assert max(sizes.values()) < 300 and met == set(range(1500))
