@@ -26,7 +26,8 @@ VOID = set("area base br col embed hr img input link meta param source track wbr
 BLOCKS = set("address article aside blockquote body caption center dd details div dl dt fieldset figcaption figure "
              "footer form h1 h2 h3 h4 h5 h6 header hr html li main menu nav ol p pre section summary table tbody td "
              "tfoot th thead tr ul".split())
-#: Elements without main text, and words that mark others so in a class, id or role.
+#: Elements without main text, and words that mark others so as a class, id or role. As part of a longer name
+#: (has-sidebar, comments-open) they may also stand at the element around the main text.
 SKIPPED = set("aside button dialog footer form head nav menu".split())
 MARKS = set("ad ads advert advertisement banner breadcrumb breadcrumbs comment comments consent cookie cookies disqus "
             "footer masthead menu modal nav navbar navigation newsletter notice notices popup promo promoted related "
@@ -46,10 +47,24 @@ class Page:
     """
 
     def __init__(self, html: str):
+        # Elements with a mark in part of a name: the one around each, characters, characters inside links.
+        self.marked = [[0, 0, 0]]
+        self._read(html, set())
+        for around, text, linked in self.marked[:0:-1]:
+            self.marked[around][1] += text
+            self.marked[around][2] += linked
+        total = self.marked[0][1]
+        main = {i for i, (_, text, linked) in enumerate(self.marked) if i and 2 * text > total and 2 * linked < text}
+        if main:
+            self._read(html, main)
+
+    def _read(self, html: str, main: set[int]) -> None:
+        """Read the page without marked elements, but for those numbered in ``main``."""
+        self.marked = [[0, 0, 0]]
         self.parents, self.paths, self.blocks = [0], [0], []
         self.text, self.linked = [], 0
-        # Open elements: tag, number of the nearest kept element, whether skipped.
-        stack, links, end = [("", 0, False)], 0, 0
+        # Open elements: tag, number of the nearest kept element, whether skipped, nearest marked element.
+        stack, links, end = [("", 0, False, 0)], 0, 0
         for found in _MARKUP.finditer(html):
             self._add(html[end:found.start()], stack[-1], links)
             end = found.end()
@@ -73,22 +88,32 @@ class Page:
             if tag in VOID:
                 continue
             links += tag == "a"
-            _, node, skipped = stack[-1]
+            _, node, skipped, mark = stack[-1]
             if not skipped and tag not in ("html", "body", "main") and (tag in SKIPPED or attributes):
-                skipped = tag in SKIPPED or not MARKS.isdisjoint(re.split(r"[\s_-]+", values(_NAMES, attributes)))
+                names = values(_NAMES, attributes)
+                skipped = tag in SKIPPED or not MARKS.isdisjoint(names.split())
+                if not skipped and not MARKS.isdisjoint(re.split(r"[\s_-]+", names)):
+                    self.marked.append([mark, 0, 0])
+                    if len(self.marked) - 1 not in main:
+                        mark = len(self.marked) - 1
             if tag == "header" and not any(x[0] in ("article", "main") for x in stack):
                 skipped = True
-            if tag in BLOCKS and tag != "p" and not skipped:
+            if tag in BLOCKS and tag != "p" and not skipped and not mark:
                 name = f"{self.paths[node]}/{tag}.{re.sub('[0-9]+', '', values(_CLASS, attributes))}"
                 self.parents.append(node)
                 self.paths.append(xxhash.xxh64_intdigest(name) >> 1)
                 node = len(self.paths) - 1
-            stack.append((tag, node, skipped))
+            stack.append((tag, node, skipped, mark))
         self._add(html[end:], stack[-1], links)
         self._end_block(stack[-1][1])
 
     def _add(self, text: str, inside: tuple, links: int) -> None:
-        if text and not inside[2]:
+        if not text or inside[2]:
+            return
+        size = len(text.strip())
+        self.marked[inside[3]][1] += size
+        self.marked[inside[3]][2] += size if links else 0
+        if not inside[3]:
             self.text.append(unescape(text))
             self.linked += len(text) if links else 0
 
@@ -98,9 +123,15 @@ class Page:
         self.text, self.linked = [], 0
 
     def best_path(self) -> int:
-        """Path of the element with the most text close below it; text in links counts against it."""
-        scores = [0.0] * len(self.paths)
+        """Path of the element with the most text close below it; text in links counts against it.
+
+        An element around it is taken instead as long as what that adds is mostly text outside links, such
+        as the headline or another section.
+        """
+        scores, sizes, in_links = ([0.0] * len(self.paths) for _ in range(3))
         for node, text, linked in self.blocks:
+            sizes[node] += len(text)
+            in_links[node] += linked
             share = float(len(text) - 2 * linked)
             for _ in range(4):
                 scores[node] += share
@@ -108,7 +139,17 @@ class Page:
                 if not node:
                     break
                 node = self.parents[node]
-        return self.paths[max(range(len(scores)), key=scores.__getitem__)]
+        for node in range(len(scores) - 1, 0, -1):
+            sizes[self.parents[node]] += sizes[node]
+            in_links[self.parents[node]] += in_links[node]
+        best = node = max(range(len(scores)), key=scores.__getitem__)
+        while node:
+            inner, node = node, self.parents[node]
+            if added := sizes[node] - sizes[inner]:
+                if 2 * (in_links[node] - in_links[inner]) >= added:
+                    break
+                best = node
+        return self.paths[best]
 
     def extract(self, paths: list[int]) -> str:
         """Blocks inside elements of the first of ``paths`` that the page has, else of its own best one."""

@@ -20,6 +20,17 @@ def test_main_text(spark):
     assert pages.main_text(spark.createDataFrame([], "page_id long, url string, html string")).count() == 0
 
 
+def test_articles_in_sections_and_marked_containers(spark):
+    one, two = "First section with its own words. " * 9, "Second section, a little shorter. " * 4
+    menu = "<div class='top'><a href='/'>Home</a> <a href='/a'>About us</a></div>"
+    sections = f"{menu}<div class='story'><h1>Headline</h1><section class='lead'><p>{one}</section><section class='more'><p>{two}</section></div>"
+    marked = "<div class='content has-sidebar'><article class='post comments-open'><p>{}</article><div class='side-menu'>Menu</div></div>"
+    rows = [(i, f"http://a.example/{i}", sections) for i in range(3)] + [(9, "http://b.example/", marked.format(one))]
+    found = {r.page_id: r.text for r in pages.main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert all(found[i] == f"Headline\n{one.strip()}\n{two.strip()}" for i in range(3))
+    assert found[9] == one.strip()
+
+
 def test_vectors_equal_brute_force(spark):
     rng = np.random.default_rng(4)
     base = rng.standard_normal((30, 6))
