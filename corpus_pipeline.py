@@ -10,6 +10,11 @@ from starloom.llm.queries import table, tokenizer
 from starloom.session import scratch_dir
 
 
+def with_row_key(docs: DataFrame) -> DataFrame:
+    """The documents with ``row_key``, which only copies of a row share; a doc_id may be null or repeat."""
+    return docs.withColumn("row_key", F.xxhash64("doc_id", "text"))
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents below the toxicity threshold of their language, learnt from the labels table."""
     model = toxicity.fit(docs, table(spark, sf_dir, "labels"))
@@ -24,15 +29,27 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of near duplicates: the one with the smallest doc_id."""
-    groups = simhash.near_duplicates(docs, shingle_words=3, max_bits=3)
-    return docs.join(groups.where("doc_id = component_id").select("doc_id"), "doc_id", "left_semi").select(docs.columns)
+    """One document of each group of near duplicates: the one with the smallest doc_id.
+
+    Documents without doc_id are compared too, and stay if no document of their group has one. Of copies
+    of a row one is left.
+    """
+    keyed = with_row_key(docs)
+    groups = simhash.near_duplicates(keyed.select(F.col("row_key").alias("doc_id"), "text"), shingle_words=3, max_bits=3)
+    first = (keyed.select("row_key", "doc_id").join(
+        groups.select(F.col("doc_id").alias("row_key"), "component_id").distinct(), "row_key")
+        .groupBy("component_id").agg(F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row_key")).alias("kept")))
+    return (keyed.join(first.select("kept.row_key"), "row_key", "left_semi").dropDuplicates(["row_key"])
+            .select(docs.columns))
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that hold no passage of the benchmark table."""
-    found = phrases.contamination(docs, table(spark, sf_dir, "benchmark"), width=10)
-    return docs.join(found.where("contaminated").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    """Documents, with or without doc_id, that hold no passage of the benchmark table."""
+    keyed = with_row_key(docs)
+    found = phrases.contamination(keyed.select(F.col("row_key").alias("doc_id"), "text"),
+                                  table(spark, sf_dir, "benchmark"), width=10)
+    return keyed.join(found.where("contaminated").select(F.col("doc_id").alias("row_key")), "row_key", "left_anti").select(
+        docs.columns)
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -10,6 +10,7 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from starloom.llm import language_model, lines, phrases, sampling, secrets, simhash, toxicity, unigram
 from starloom.llm.queries import tokenizer
 
@@ -221,3 +222,15 @@ def test_every_credential_of_a_word_is_a_candidate(spark):
     assert features[1, 1] == (True, True) and features[3, 0] == (False, True)
     nothing_learnt = secrets.scan(docs, spark.createDataFrame([], "doc_id long, position int, is_secret boolean"))
     assert nothing_learnt.where("secret").count() == 6
+
+
+def test_corpus_keeps_documents_without_id_and_one_of_each_copy(spark, sf0001):
+    item = next(x for r in spark.read.parquet(f"{sf0001}/benchmark.parquet").collect()
+                for x in r if isinstance(x, str) and len(x.split()) >= 12)
+    plain = [" ".join(f"{w}{i}" for i in range(40)) for w in ("ka", "lo", "mi")]
+    rows = [(1, plain[0]), (1, plain[0]), (None, plain[1]), (None, plain[0]), (2, plain[2]), (None, item)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    once = corpus_pipeline.drop_near_duplicates(spark, docs, sf0001)
+    assert Counter(map(tuple, once.collect())) == Counter([(1, plain[0]), (None, plain[1]), (2, plain[2]), (None, item)])
+    clean = corpus_pipeline.drop_benchmark_passages(spark, docs, sf0001)
+    assert Counter(map(tuple, clean.collect())) == Counter(rows[:-1])
