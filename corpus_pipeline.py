@@ -53,7 +53,7 @@ def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Two sampled encodings of each document that is left."""
+    """Two sampled encodings of each document that is left, and whether each decodes to its text."""
     return sampling.encode(docs, tokenizer(), samples=2)
 
 

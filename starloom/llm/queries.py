@@ -57,7 +57,7 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def sampled_encodings(spark: SparkSession, folder: str) -> DataFrame:
-    """Two different encodings of every document, drawn by their probability."""
+    """Two different encodings of every document, drawn by their probability, and whether each decodes to its text."""
     return sampling.encode(table(spark, folder, "documents"), tokenizer(), samples=2)
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from functools import lru_cache
 
 import numpy as np
@@ -229,7 +230,8 @@ def encode(documents: DataFrame, model: bytes, samples: int = 2, sharpness: floa
     ``model`` is the content of a SentencePiece model file; pieces are weighted by their scores times
     ``sharpness``. Takes ``doc_id`` and ``text``; other columns are ignored. Returns a row for each
     sample: ``doc_id``, ``sample`` (from 0, in the order drawn), ``ids``, ``log_p`` (log probability of
-    the segmentation) and ``log_inclusion`` (log of its chance to be among the samples).
+    the segmentation), ``log_inclusion`` (log of its chance to be among the samples) and ``restored``
+    (whether decoding ``ids`` gives back the normalised text).
 
     Draws depend only on ``seed``, doc_id and text, so a task that runs again gives the same. A null or
     empty text has one segmentation, without tokens; a text with fewer segmentations than ``samples``
@@ -239,10 +241,12 @@ def encode(documents: DataFrame, model: bytes, samples: int = 2, sharpness: floa
 
     def scan(batches):
         words, prefixes, weights = vocabulary(sent.value), prefixes_of(sent.value), weights_of(sent.value, sharpness)
+        spelt = spellings(sent.value)
         split, normalise = words.segments.findall, words.processor.normalize
         for batch in chunks(batches, "text", 2 << 20):
             ids = Ids()
-            texts = [split(normalise(x)) if x else [] for x in batch["text"].to_pylist()]
+            normal = [normalise(x) if x else "" for x in batch["text"].to_pylist()]
+            texts = [split(x) if x else [] for x in normal]
             segments = np.array([ids[x] for text in texts for x in text], np.int64)
             lattice = Lattice(list(ids), words, prefixes, weights)
             keys = batch["doc_id"].fill_null(-1).to_numpy(zero_copy_only=False).view(np.uint64)
@@ -252,13 +256,16 @@ def encode(documents: DataFrame, model: bytes, samples: int = 2, sharpness: floa
                     continue
                 tokens, many = token_ids(lattice.piece[np.concatenate(ways)], words)
                 ends = np.append(0, np.cumsum(many))[np.append(0, np.cumsum([len(x) for x in ways]))]
+                restored = [spell(tokens[start:end].tolist(), spelt) == normal[i].replace(SPACE, " ").removeprefix(" ")
+                            for i, start, end in zip(own, ends, ends[1:])]
                 yield pa.RecordBatch.from_pydict({
                     "doc_id": batch["doc_id"].take(pa.array(own)), "sample": np.full(len(own), sample, np.int32),
                     "ids": pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(tokens, pa.int32())),
-                    "log_p": log_p, "log_inclusion": log_inclusion(log_p, left[own])})
+                    "log_p": log_p, "log_inclusion": log_inclusion(log_p, left[own]),
+                    "restored": pa.array(restored, pa.bool_())})
 
     return documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(
-        scan, "doc_id long, sample int, ids array<int>, log_p double, log_inclusion double")
+        scan, "doc_id long, sample int, ids array<int>, log_p double, log_inclusion double, restored boolean")
 
 
 def decode(encoded: DataFrame, model: bytes, column: str = "ids", into: str = "text") -> DataFrame:
@@ -274,12 +281,16 @@ def decode(encoded: DataFrame, model: bytes, column: str = "ids", into: str = "t
         import pandas as pd
 
         spelt = spellings(sent.value)
-        join = lambda ids: b"".join(spelt.get(x, b"") for x in ids).decode("utf-8", "replace").removeprefix(" ")
-        return pd.Series([None if ids is None else join(ids) for ids in lists], dtype=object)
+        return pd.Series([None if ids is None else spell(ids, spelt) for ids in lists], dtype=object)
 
     return encoded.withColumn(into, text(F.filter(column, lambda x: x.isNotNull())))
 
 
+def spell(ids: Iterable[int], spelt: dict[int, bytes]) -> str:
+    """The text of a list of token ids."""
+    return b"".join(spelt.get(x, b"") for x in ids).decode("utf-8", "replace").removeprefix(" ")
+
+
 @lru_cache(maxsize=2)
 def spellings(model: bytes) -> dict[int, bytes]:
     """Bytes of each token id that stands for text."""

@@ -179,6 +179,7 @@ def test_sampled_encodings_differ_repeat_and_decode(docs, nothing):
     rows = sampling.decode(drawn, model, into="back").collect()
     own = dict(texts())
     assert all(r.back == (own[r.doc_id] or "") for r in rows)
+    assert all(r.restored for r in rows)
     ways = {(r.doc_id, r.sample): tuple(r.ids) for r in rows}
     assert len({(i, w) for (i, _), w in ways.items()}) == len(ways)
     assert ways == {(r.doc_id, r.sample): tuple(r.ids) for r in sampling.encode(docs.repartition(5), model, samples=3).collect()}
