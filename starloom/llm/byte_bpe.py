@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import base64
-from functools import lru_cache
+from functools import cached_property, lru_cache
 
 import duckdb
 import numpy as np
@@ -38,35 +38,46 @@ select unhex(coalesce(list_aggregate(list_select(tokens, list_transform(ids, lam
 from encoded, (select list(hex order by id) as tokens from vocabulary) order by row"""
 
 
+def connect(name: str, table: pa.Table) -> duckdb.DuckDBPyConnection:
+    """DuckDB inside this process, in memory, with one table."""
+    db = duckdb.connect(config={"threads": 1})
+    db.register("given", table)
+    db.execute(f"create table {name} as select * from given")
+    db.unregister("given")
+    return db
+
+
+def query(db: duckdb.DuckDBPyConnection, sql: str, name: str, table: pa.Table) -> pa.ChunkedArray:
+    db.register(name, table)
+    found = db.sql(sql).to_arrow_table().column(0)
+    db.unregister(name)
+    return found
+
+
 class Vocabulary:
     """The tokens of a rank file (base64 token and rank a line), and the words encoded so far."""
 
-    def __init__(self, ranks: bytes, pattern: str = PATTERN, remember: int = 500_000):
+    def __init__(self, ranks: bytes, pattern: str = PATTERN, remember: int = 300_000):
         tokens = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, ranks.splitlines())}
         if sorted(tokens.values()) != list(range(len(tokens))):
             raise ValueError("ranks must run from 0 without gaps")
-        self.split = regex.compile(pattern).findall
-        self.remember = remember
+        self.tokens, self.split, self.remember = tokens, regex.compile(pattern).findall, remember
         self.bytes = np.array([tokens[bytes([b])] for b in range(256)], np.int32)
         self.sizes = np.zeros(len(tokens), np.int64)
         self.sizes[list(tokens.values())] = list(map(len, tokens))
-        merges = [(tokens[t[:i]], tokens[t[i:]], rank) for t, rank in tokens.items()
-                  for i in range(1, len(t)) if t[:i] in tokens and t[i:] in tokens]
-        self.db = duckdb.connect(config={"threads": 1})
-        self.load("merges", pa.table(dict(zip(("l", "r", "merged"), np.array(merges, np.int32).reshape(-1, 3).T))))
-        self.load("vocabulary", pa.table({"id": list(tokens.values()), "hex": [t.hex() for t in tokens]}))
         self.forget()
 
-    def load(self, name: str, table: pa.Table) -> None:
-        self.db.register("given", table)
-        self.db.execute(f"create table {name} as select * from given")
-        self.db.unregister("given")
+    @cached_property
+    def merges(self) -> duckdb.DuckDBPyConnection:
+        """A connection with the merge table: two tokens and the one that they make, whose id is its rank."""
+        found = [(self.tokens[t[:i]], self.tokens[t[i:]], rank) for t, rank in self.tokens.items()
+                 for i in range(1, len(t)) if t[:i] in self.tokens and t[i:] in self.tokens]
+        return connect("merges", pa.table(dict(zip(("l", "r", "merged"), np.array(found, np.int32).reshape(-1, 3).T))))
 
-    def query(self, sql: str, name: str, table: pa.Table) -> pa.ChunkedArray:
-        self.db.register(name, table)
-        found = self.db.sql(sql).to_arrow_table().column(0)
-        self.db.unregister(name)
-        return found
+    @cached_property
+    def vocabulary(self) -> duckdb.DuckDBPyConnection:
+        """A connection with the bytes of each token."""
+        return connect("vocabulary", pa.table({"id": list(self.tokens.values()), "hex": [t.hex() for t in self.tokens]}))
 
     def forget(self) -> None:
         self.numbers, self.ids, self.ends = Ids(), np.zeros(0, np.int32), np.zeros(1, np.int64)
@@ -76,7 +87,7 @@ class Vocabulary:
         data = self.bytes[np.frombuffer(b"".join(words), np.uint8)]
         ends = np.cumsum([0, *map(len, words)])
         lists = pa.LargeListArray.from_arrays(ends, pa.array(data))
-        found = self.query(CONTRACT, "words", pa.table({"word": np.arange(len(words)), "ids": lists}))
+        found = query(self.merges, CONTRACT, "words", pa.table({"word": np.arange(len(words)), "ids": lists}))
         return [x for part in found.chunks for x in np.split(pc.list_flatten(part).to_numpy(), np.cumsum(
             pc.list_value_length(part).to_numpy())[:-1])]
 
@@ -118,8 +129,9 @@ class Vocabulary:
         """Token ids of each text."""
         if len(self.numbers) > self.remember:
             self.forget()
-        known, rows = len(self.numbers), [self.split(text or "") for text in texts]
-        words = np.fromiter((self.numbers[w] for row in rows for w in row), np.int64)
+        known = len(self.numbers)
+        rows = [np.fromiter(map(self.numbers.__getitem__, self.split(text or "")), np.int32) for text in texts]
+        words = np.concatenate(rows)
         self.learn(list(self.numbers)[known:])
         counts = np.diff(self.ends)[words]
         ends = np.cumsum(counts)
@@ -132,7 +144,7 @@ class Vocabulary:
         used = pc.min_max(pc.list_flatten(ids)).as_py()
         if used["min"] is not None and not 0 <= used["min"] <= used["max"] < len(self.sizes):
             raise ValueError(f"token ids must be 0 to {len(self.sizes) - 1}")
-        return self.query(EXPAND, "encoded", pa.table({"row": np.arange(len(ids)), "ids": ids}))
+        return query(self.vocabulary, EXPAND, "encoded", pa.table({"row": np.arange(len(ids)), "ids": ids}))
 
 
 @lru_cache(maxsize=1)
@@ -151,7 +163,7 @@ def encode(documents: DataFrame, ranks: bytes, pattern: str = PATTERN) -> DataFr
     sent = documents.sparkSession.sparkContext.broadcast(ranks)
 
     def scan(batches):
-        for batch in chunks(batches, "text"):
+        for batch in chunks(batches, "text", 4 << 20):
             ids = vocabulary(sent.value, pattern).encode(batch["text"].to_pylist())
             yield pa.RecordBatch.from_arrays([batch["doc_id"], ids], ["doc_id", "ids"])
 
@@ -159,17 +171,18 @@ def encode(documents: DataFrame, ranks: bytes, pattern: str = PATTERN) -> DataFr
     return documents.select("doc_id", F.col("text").cast("string")).mapInArrow(scan, f"doc_id {kind}, ids array<int>")
 
 
-def decode(encoded: DataFrame, ranks: bytes, pattern: str = PATTERN) -> DataFrame:
+def decode(encoded: DataFrame, ranks: bytes, pattern: str = PATTERN, rows: int = 1000) -> DataFrame:
     """The text that the token ids of ``ids`` stand for, as bytes in column ``data`` beside ``doc_id`` and ``ids``.
 
-    A null or empty list gives no bytes. An id outside the vocabulary is an error.
+    ``rows`` lists are decoded at a time. A null or empty list gives no bytes. An id outside the vocabulary is an error.
     """
     sent = encoded.sparkSession.sparkContext.broadcast(ranks)
 
     def scan(batches):
         for batch in batches:
-            data = vocabulary(sent.value, pattern).decode(batch["ids"]).combine_chunks()
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], batch["ids"], data], ["doc_id", "ids", "data"])
+            for part in (batch.slice(k, rows) for k in range(0, batch.num_rows, rows)):
+                data = vocabulary(sent.value, pattern).decode(part["ids"]).combine_chunks()
+                yield pa.RecordBatch.from_arrays([*part.columns, data], ["doc_id", "ids", "data"])
 
     kind = encoded.schema["doc_id"].dataType.simpleString()
     return encoded.select("doc_id", "ids").mapInArrow(scan, f"doc_id {kind}, ids array<int>, data binary")
