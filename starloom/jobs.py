@@ -13,9 +13,11 @@ from pyspark.sql import DataFrame, SparkSession
 from starloom.functions import (as_date, date_key, date_names, date_parts, full_name, money_label,
                                 sales_amount, shipping_label)
 from starloom.operators import attach_date_key, join_dimension
-from starloom.plans import approx, audits, consolidation, hierarchy, reports, sales_analysis
+from starloom.plans import approx, audits, baskets, consolidation, customers, forecast, hierarchy, reports, sales_analysis
 from starloom.plans.star import Star, build_star, distinct_dates as _distinct_dates
+from starloom.session import scratch_dir
 from starloom.sources.extract import Sources, read_sources
+from starloom.sources.warehouse import Warehouse
 
 
 def sources(spark: SparkSession, source_dir: str, use_legacy: bool = True) -> Sources:
@@ -269,6 +271,27 @@ def fact_orphan_audit(spark, source_dir) -> DataFrame:
     return audits.fact_orphan_audit(s.fact, s)
 
 
+def double_counted_orders(spark, source_dir) -> DataFrame:
+    return audits.double_counted_orders(sources(spark, source_dir))
+
+
+# Customers and products over time ------------------------------------------------------------------
+
+def unified_customers(spark, source_dir, root: str | None = None) -> DataFrame:
+    warehouse = Warehouse(root or scratch_dir(spark, "customers"))
+    return customers.unified_customers(sources(spark, source_dir), warehouse)
+
+
+def customer_rfm_scores(spark, source_dir) -> DataFrame:
+    return customers.customer_rfm_scores(star(spark, source_dir), scratch_dir(spark, "rfm"))
+
+
+def products_bought_together(spark, source_dir) -> DataFrame:
+    return baskets.products_bought_together(sources(spark, source_dir), scratch_dir(spark, "baskets"))
+
+
+def product_demand_forecast(spark, source_dir) -> DataFrame:
+    return forecast.product_demand_forecast(star(spark, source_dir).fact, scratch_dir(spark, "forecast"))
 
 
 # Building blocks applied across the whole tables ---------------------------------------------------

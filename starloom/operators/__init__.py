@@ -5,10 +5,11 @@ from starloom.operators.consolidate import consolidate_by_key, SOURCE_RANK
 from starloom.operators.columns import conform, ensure_column, resolve_id_column
 from starloom.operators.distinct_values import distinct_values
 from starloom.operators.joins import lookup, attach_date_key, join_dimension
-from starloom.operators.ranking import sort_report, top_n, top_n_per_group
+from starloom.operators.ranking import sort_report, top_n, top_n_per_group, with_rows_below
 from starloom.operators.shares import share_of_total
 from starloom.operators.reshape import compare_measures
 
 __all__ = ["union_sources", "align_types", "consolidate_by_key", "SOURCE_RANK", "conform",
            "ensure_column", "resolve_id_column", "distinct_values", "lookup", "attach_date_key",
-           "join_dimension", "sort_report", "top_n", "top_n_per_group", "share_of_total", "compare_measures"]
+           "join_dimension", "sort_report", "top_n", "top_n_per_group", "share_of_total", "compare_measures",
+           "with_rows_below"]

@@ -45,3 +45,22 @@ def sort_report(*order):
     def apply(df: DataFrame) -> DataFrame:
         return df.repartition(1).sortWithinPartitions(*order)
     return apply
+
+
+def with_rows_below(df: DataFrame, measure: str, name: str, folder: str) -> DataFrame:
+    """Add ``name``: the number of rows whose ``measure`` is smaller (null is smaller than any value).
+
+    Exact without sorting all rows in one task: the distinct values are counted, dealt out by range and
+    added up inside each range, and the ranges' totals give where each begins. ``folder`` takes the
+    counted values, so that all steps see the same ranges.
+    """
+    value = F.col(f"`{measure}`")
+    counts = df.groupBy(value.alias("_value")).agg(F.count(F.lit(1)).alias("_n"))
+    counts.repartitionByRange("_value").withColumn("_range", F.spark_partition_id()).write.parquet(folder)
+    counts = df.sparkSession.read.parquet(folder)
+    before = lambda window: F.coalesce(F.sum("_n").over(window.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    # One row for each range.
+    begins = counts.groupBy("_range").agg(F.sum("_n").alias("_n")).select("_range", before(Window.orderBy("_range")).alias("_begin"))
+    below = counts.join(begins, "_range").select(
+        "_value", (F.col("_begin") + before(Window.partitionBy("_range").orderBy("_value"))).alias(name))
+    return df.join(below, value.eqNullSafe(F.col("_value")), "left").drop("_value")

@@ -11,8 +11,9 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starloom import schemas
 from starloom.plans import notebook, pipeline
-from starloom.plans.star import STAR_FIELDS, Star, build_star
+from starloom.plans.star import STAR_FIELDS, Star, build_star, with_order_month
 from starloom.session import path_join, scratch_dir
 from starloom.sources.extract import extract, extract_optional, read_sources
 from starloom.sources.tables import LEGACY_TABLES, PRIMARY_TABLES, FileSource
@@ -65,6 +66,16 @@ def fact_staged_load(spark: SparkSession, source_dir: str, root: str | None = No
     return warehouse.load_fact(build_star(read_sources(spark, source_dir)).fact)
 
 
+def fact_sales_by_month(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
+    """Store the fact split by order month and read it back; a filter on ``YearMonth`` skips other months' files.
+
+    A rerun publishes a whole new version, so months that no longer occur vanish.
+    """
+    warehouse = Warehouse(root or scratch_dir(spark, "warehouse"))
+    warehouse.replace("FactSalesByMonth", with_order_month(build_star(read_sources(spark, source_dir)).fact), "YearMonth")
+    return warehouse.read("FactSalesByMonth", schemas.FACT_SALES_BY_MONTH)
+
+
 def _etl(spark: SparkSession, source_dir: str, root: str | None, legacy: FileSource | None) -> tuple[DataFrame, Warehouse]:
     base = root or scratch_dir(spark, "etl")
     warehouse = Warehouse(path_join(base, "warehouse"))

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom import schemas
-from starloom.functions import as_date, date_key, date_names, date_parts, sales_amount
+from starloom.functions import as_date, date_key, date_names, date_parts, sales_amount, year_month
 from starloom.operators import conform, distinct_values, ensure_column, lookup
 from starloom.plans import consolidation
 from starloom.sources.extract import Sources
@@ -96,6 +96,12 @@ def fact_sales(lines: DataFrame, orders: DataFrame) -> DataFrame:
     )
 
 
+def with_order_month(fact: DataFrame) -> DataFrame:
+    """The fact with ``YearMonth`` ('2023-03') of its order date; null for a line without a header."""
+    key = F.col("OrderDateKey")
+    return fact.withColumn("YearMonth", year_month((key / 10000).cast("int"), (key / 100).cast("int") % 100))
+
+
 STAR_FIELDS = {"date": "DimDate", "customers": "DimCustomers", "products": "DimProducts",
                "employees": "DimEmployees", "shippers": "DimShippers", "suppliers": "DimSuppliers",
                "fact": "FactSales"}

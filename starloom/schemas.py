@@ -67,6 +67,9 @@ FACT_SALES = struct(("OrderID", LONG), ("CustomerID", STR), ("EmployeeID", LONG)
                     ("ShippedDateKey", INT), ("OrderQuantity", INT), ("SaleUnitPrice", MONEY),
                     ("Discount", FRACTION), ("SalesAmount", LINE_AMOUNT), ("Freight", MONEY))
 
+# The fact as stored by month: ``YearMonth`` ('2023-03') names the folder of a row.
+FACT_SALES_BY_MONTH = T.StructType([*FACT_SALES.fields, T.StructField("YearMonth", STR, True)])
+
 STAR = {
     "DimDate": DIM_DATE,
     "DimCustomers": DIM_CUSTOMERS,

@@ -71,11 +71,16 @@ class Warehouse:
         reader = spark.read.schema(schema) if schema is not None else spark.read
         return reader.parquet(self.current_path(name))
 
-    def stage(self, name: str, df: DataFrame) -> int:
-        """Write ``df`` to the table's staging folder (replacing leftovers); returns its row count."""
+    def stage(self, name: str, df: DataFrame, split_by: str | None = None) -> int:
+        """Write ``df`` to the table's staging folder (replacing leftovers); returns its row count.
+
+        ``split_by`` names a column whose values get a folder each, so that queries limited to some of
+        them skip the other files. Rows are first gathered by it, a large value over several tasks.
+        """
         obs = Observation()
         observed = df.observe(obs, F.count(F.lit(1)).alias("rows"))
-        observed.write.mode("overwrite").parquet(path_join(self.table_dir(name), STAGING))
+        writer = (observed.hint("rebalance", split_by).write.partitionBy(split_by) if split_by else observed.write)
+        writer.mode("overwrite").parquet(path_join(self.table_dir(name), STAGING))
         return int(obs.get["rows"])
 
     def publish(self, name: str) -> str:
@@ -93,9 +98,9 @@ class Warehouse:
         touch(spark, path_join(tdir, version, MARKER))
         return version
 
-    def replace(self, name: str, df: DataFrame) -> int:
+    def replace(self, name: str, df: DataFrame, split_by: str | None = None) -> int:
         """Stage and publish one table; returns the rows loaded."""
-        rows = self.stage(name, df)
+        rows = self.stage(name, df, split_by)
         self.publish(name)
         return rows
 
