@@ -29,7 +29,7 @@ from starloom import schemas
 from starloom.plans import consolidation
 from starloom.plans.star import Star, dim_customers, dim_date, dim_employees, dim_products, \
     dim_shippers, dim_suppliers, fact_sales
-from starloom.session import path_join
+from starloom.session import exists, path_join
 from starloom.sources.csv_zone import run_isolated, write_table, write_zone
 from starloom.sources.extract import Sources, extract, extract_optional
 from starloom.sources.tables import TableSource
@@ -37,6 +37,7 @@ from starloom.sources.warehouse import STAGING, Warehouse
 
 log = logging.getLogger(__name__)
 
+NOTES = "Customers_Access_Notes"
 CLEAN_TABLES = ["DimDate", "DimCustomers", "DimProducts", "DimEmployees", "DimShippers", "FactSales"]
 
 
@@ -51,8 +52,8 @@ def consolidated_tables(sources: Sources) -> dict[str, DataFrame]:
     }
 
 
-def raw_zone_tables(sources: Sources, consolidated: dict[str, DataFrame] | None = None) -> dict[str, DataFrame | None]:
-    """The consolidated source tables under their raw-zone names, plus the legacy notes."""
+def raw_zone_tables(sources: Sources, out_dir: str, consolidated: dict[str, DataFrame] | None = None) -> dict[str, DataFrame | None]:
+    """The consolidated source tables under their raw-zone names, plus the legacy notes for ``out_dir``."""
     p = sources.primary
     c = consolidated or consolidated_tables(sources)
     return {
@@ -64,17 +65,21 @@ def raw_zone_tables(sources: Sources, consolidated: dict[str, DataFrame] | None
         "Categories": p["categories"],
         "Employees": p["employees"],
         "Shippers": p["shippers"],
-        "Customers_Access_Notes": _unless_empty(consolidation.customer_notes(sources.legacy.get("customers"))),
+        NOTES: _notes(sources, path_join(out_dir, NOTES)),
     }
 
 
-def _unless_empty(df: DataFrame | None) -> DataFrame | None:
-    """The notes table only when it has a row (a one-row probe, not a count)."""
-    return None if df is None or df.isEmpty() else df
+def _notes(sources: Sources, path: str) -> DataFrame | None:
+    """The legacy notes; without any there is no table, but one that an earlier run left is emptied."""
+    notes = consolidation.customer_notes(sources.legacy.get("customers"))
+    if notes is not None and not notes.isEmpty():  # a one-row probe, not a count
+        return notes
+    spark = sources.primary["customers"].sparkSession
+    return spark.createDataFrame([], "CustomerID bigint, Notes string") if exists(spark, path) else None
 
 
 def export_raw(spark: SparkSession, sources: Sources, out_dir: str) -> DataFrame:
-    return write_zone(spark, raw_zone_tables(sources), out_dir)
+    return write_zone(spark, raw_zone_tables(sources, out_dir), out_dir)
 
 
 def export_clean(spark: SparkSession, star: Star, out_dir: str) -> DataFrame:
@@ -123,7 +128,7 @@ def run_etl(spark: SparkSession, primary: TableSource, legacy: TableSource | Non
         consolidated["order_lines"].count()
         dims = star_dimensions(sources, consolidated)
         tasks = {f"raw:{name}": (lambda df=df, name=name: write_table(df, path_join(raw_dir, name)))
-                 for name, df in (raw_zone_tables(sources, consolidated).items() if raw_dir else [])
+                 for name, df in (raw_zone_tables(sources, raw_dir, consolidated).items() if raw_dir else [])
                  if df is not None}
         tasks.update({f"dim:{name}": (lambda df=df, name=name: warehouse.replace(name, df))
                       for name, df in dims.items()})

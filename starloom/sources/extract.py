@@ -1,6 +1,6 @@
 """Extracting the primary source (required) and the legacy source (all or nothing).
 
-Every table is checked against its declared schema before any data is read: a missing table or a
+Every table is checked against its declared schema before its data is read: a missing table or a
 required column that is absent or of an incompatible type fails at once. Required columns are cast
 to their declared types; extra columns are kept as they are.
 """
@@ -8,6 +8,8 @@ to their declared types; extra columns are kept as they are.
 from __future__ import annotations
 
 import logging
+from collections.abc import Callable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -70,29 +72,66 @@ def conform_to_schema(df: DataFrame, declared: T.StructType, table: str, text_so
     return df.withColumns(casts) if casts else df
 
 
+class TablesOnUse(Mapping):
+    """Tables by role, opened when first used: each by itself, or all at once if ``together``."""
+
+    def __init__(self, roles: list[str], open_tables: Callable[[list[str]], dict[str, DataFrame]], together: bool = False):
+        self._closed, self._open_tables, self._together = list(roles), open_tables, together
+        self._tables: dict[str, DataFrame] = {}
+
+    def _open(self, roles: list[str]) -> None:
+        if roles:
+            self._tables.update(self._open_tables(roles))
+            self._closed = [r for r in self._closed if r not in roles]
+
+    def __getitem__(self, role: str) -> DataFrame:
+        if role in self._closed:
+            self._open(self._closed if self._together else [role])
+        return self._tables[role]
+
+    def __iter__(self) -> Iterator[str]:
+        self._open(self._closed)
+        return iter(self._tables)
+
+    def __len__(self) -> int:
+        self._open(self._closed)
+        return len(self._tables)
+
+    def __bool__(self) -> bool:
+        return bool(self._closed and not self._together) or len(self) > 0
+
+
 @dataclass
 class Sources:
     """The extracted tables: the primary source by role, and the legacy source (maybe empty)."""
 
-    primary: dict[str, DataFrame]
-    legacy: dict[str, DataFrame] = field(default_factory=dict)
+    primary: Mapping[str, DataFrame]
+    legacy: Mapping[str, DataFrame] = field(default_factory=dict)
 
     @property
     def has_legacy(self) -> bool:
         return bool(self.legacy)
 
 
+def _open_tables(spark: SparkSession, source: TableSource, roles: list[str], declared: dict[str, T.StructType],
+                 materialize: bool = False) -> dict[str, DataFrame]:
+    """Locate and check several tables at a time; the first failure raises."""
+    text = getattr(source, "fmt", None) in TEXT_FORMATS
+
+    def open_table(role: str) -> DataFrame:
+        df = conform_to_schema(source.read(spark, role), declared[role], source.describe(role), text)
+        if materialize:
+            df.agg(F.max(F.xxhash64(*df.columns))).collect()
+        return df
+
+    with ThreadPoolExecutor(max_workers=8) as pool:
+        return dict(zip(roles, pool.map(open_table, roles)))
+
+
 def extract(spark: SparkSession, source: TableSource, roles: list[str] | None = None,
             declared: dict[str, T.StructType] | None = None) -> dict[str, DataFrame]:
     """Read the primary tables whole; any missing or mismatched table raises at once."""
-    declared = declared or schemas.PRIMARY
-    roles = roles or list(PRIMARY_TABLES)
-    out = {}
-    text = getattr(source, "fmt", None) in TEXT_FORMATS
-    for role in roles:
-        df = source.read(spark, role)
-        out[role] = conform_to_schema(df, declared[role], source.describe(role), text)
-    return out
+    return _open_tables(spark, source, roles or list(PRIMARY_TABLES), declared or schemas.PRIMARY)
 
 
 def extract_optional(spark: SparkSession, source: TableSource | None, roles: list[str] | None = None,
@@ -106,17 +145,8 @@ def extract_optional(spark: SparkSession, source: TableSource | None, roles: lis
     """
     if source is None:
         return {}
-    declared = declared or schemas.LEGACY
-    roles = roles or list(LEGACY_TABLES)
     try:
-        out = {}
-        text = getattr(source, "fmt", None) in TEXT_FORMATS
-        for role in roles:
-            df = source.read(spark, role)
-            out[role] = conform_to_schema(df, declared[role], source.describe(role), text)
-            if materialize:
-                df.agg(F.max(F.xxhash64(*df.columns))).collect()
-        return out
+        return _open_tables(spark, source, roles or list(LEGACY_TABLES), declared or schemas.LEGACY, materialize)
     except Exception as exc:  # any unreadable or mismatched legacy table
         log.warning("legacy source unreadable, continuing with the primary source alone: %s", exc)
         return {}
@@ -124,7 +154,10 @@ def extract_optional(spark: SparkSession, source: TableSource | None, roles: lis
 
 def read_sources(spark: SparkSession, primary: TableSource | str,
                  legacy: TableSource | str | None = None, use_legacy: bool = True) -> Sources:
-    """Extract both sources. A folder path means Parquet files named after the default tables."""
+    """Both sources, for reports: a primary table is opened when a plan first uses it, the legacy ones together.
+
+    A folder path means Parquet files named after the default tables.
+    """
     if isinstance(primary, str):
         root = primary
         primary = FileSource(root, dict(PRIMARY_TABLES))
@@ -132,6 +165,7 @@ def read_sources(spark: SparkSession, primary: TableSource | str,
             legacy = FileSource(root, dict(LEGACY_TABLES))
     if isinstance(legacy, str):
         legacy = FileSource(legacy, dict(LEGACY_TABLES))
-    tables = extract(spark, primary)
-    others = extract_optional(spark, legacy) if use_legacy else {}
-    return Sources(tables, others)
+    tables = TablesOnUse(list(PRIMARY_TABLES), lambda roles: extract(spark, primary, roles))
+    if not use_legacy or legacy is None:
+        return Sources(tables)
+    return Sources(tables, TablesOnUse(list(LEGACY_TABLES), lambda roles: extract_optional(spark, legacy, roles), together=True))

@@ -4,6 +4,7 @@ import os
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from starloom import schemas
 from starloom.plans import upsert
@@ -149,7 +150,7 @@ def test_raw_zone_round_trip(spark, sf0001, tmp_dir):
     from starloom.sources.extract import read_sources
     src = read_sources(spark, sf0001)
     status = {r["TableName"]: r["RowCount"] for r in export_raw(spark, src, tmp_dir).collect()}
-    tables = raw_zone_tables(src)
+    tables = raw_zone_tables(src, tmp_dir)
     assert set(status) == set(tables) and all(v is not None for v in status.values())
     for name, df in tables.items():
         want = df.select(*[F.when(F.col(f"`{f.name}`") == "", None).otherwise(F.col(f"`{f.name}`")).alias(f.name)
@@ -175,10 +176,34 @@ def test_no_notes_table_without_notes(spark, tmp_dir):
     from tests.helpers import make_sources
     with_notes = make_sources(spark, legacy_customers=[(1, "X", "Lyon", "")], legacy_orders=[], legacy_lines=[],
                               legacy_products=[])
-    assert raw_zone_tables(with_notes)["Customers_Access_Notes"] is not None
+    assert raw_zone_tables(with_notes, tmp_dir)["Customers_Access_Notes"] is not None
     without = make_sources(spark, legacy_customers=[(1, "X", "Lyon", None)], legacy_orders=[], legacy_lines=[],
                            legacy_products=[])
-    assert raw_zone_tables(without)["Customers_Access_Notes"] is None
+    assert raw_zone_tables(without, tmp_dir)["Customers_Access_Notes"] is None
+
+
+def test_a_rerun_without_notes_leaves_none(spark, tmp_dir):
+    from starloom.plans.pipeline import NOTES, export_raw
+    from tests.helpers import make_sources
+    for note, rows in (("call Ann", 1), (None, 0)):  # made-up note
+        sources = make_sources(spark, legacy_customers=[(1, "X", "Lyon", note)], legacy_orders=[], legacy_lines=[], legacy_products=[])
+        status = {r.TableName: r.RowCount for r in export_raw(spark, sources, tmp_dir).collect()}
+        assert status[NOTES] == rows
+        assert read_table(spark, os.path.join(tmp_dir, NOTES), T.StructType.fromDDL("CustomerID bigint, Notes string")).count() == rows
+
+
+def test_a_partial_batch_keeps_all_other_stored_rows(spark, tmp_dir):
+    from starloom.plans.upsert import merge_into
+    kind, warehouse = "k int, v string", Warehouse(tmp_dir)
+    warehouse.replace("T", spark.createDataFrame([(1, "a"), (1, "a"), (2, "b"), (None, "n"), (3, "c")], kind))
+    batch = spark.createDataFrame([(2, "B"), (None, "N"), (3, "c"), (4, "d")], kind)
+    read = lambda: sorted(map(tuple, warehouse.read("T", batch.schema).collect()), key=str)
+    assert merge_into(warehouse, "T", batch, ["k"], complete=False) == {"Inserted": 1, "Updated": 2, "Deleted": 0, "Unchanged": 2}
+    assert read() == sorted([(1, "a"), (1, "a"), (2, "B"), (None, "N"), (3, "c"), (4, "d")], key=str)
+    version = warehouse.current_path("T")
+    assert merge_into(warehouse, "T", batch, ["k"], complete=False)["Unchanged"] == 5 and warehouse.current_path("T") == version
+    assert merge_into(warehouse, "T", batch, ["k"])["Deleted"] == 1
+    assert read() == sorted([(2, "B"), (None, "N"), (3, "c"), (4, "d")], key=str)
 
 
 def test_csv_source_is_cast_to_declared_types(spark, tmp_dir):

@@ -4,7 +4,7 @@ import glob
 import os
 
 from starloom.pipeline_jobs import _table_stats
-from starloom.plans.upsert import merge_changes
+from starloom.plans.upsert import key_changes
 from starloom.sources.extract import extract_optional
 from starloom.sources.tables import LEGACY_TABLES, FileSource
 
@@ -22,8 +22,7 @@ def test_a_value_that_moves_to_the_next_column_is_a_change(spark):
     kind = "CustomerKey string, Country string, City string"
     old = spark.createDataFrame([("A", "Oslo", None), ("B", "Norway", "Bergen")], kind)
     new = spark.createDataFrame([("A", None, "Oslo"), ("B", "Norway", "Bergen")], kind)
-    assert merge_changes(old, new, ["CustomerKey"]).first().asDict() == {
-        "Inserted": 0, "Updated": 1, "Deleted": 0, "Unchanged": 1}
+    assert dict(key_changes(old, new, ["CustomerKey"]).collect()) == {"A": "Updated", "B": "Unchanged"}
 
 
 def test_damaged_pages_in_one_legacy_table_leave_out_the_legacy_source(spark, sf0001, tmp_dir):
