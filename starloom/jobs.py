@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from starloom.functions import (as_date, date_key, date_names, date_parts, full_name, money_label,
                                 sales_amount, shipping_label)
 from starloom.operators import attach_date_key, join_dimension
-from starloom.plans import approx, audits, baskets, consolidation, customers, forecast, hierarchy, reports, sales_analysis
+from starloom.plans import approx, audits, baskets, consolidation, customers, forecast, hierarchy, orders, reports, sales_analysis
 from starloom.plans.star import Star, build_star, distinct_dates as _distinct_dates
 from starloom.session import scratch_dir
 from starloom.sources.extract import Sources, read_sources
@@ -275,6 +275,15 @@ def double_counted_orders(spark, source_dir) -> DataFrame:
     return audits.double_counted_orders(sources(spark, source_dir))
 
 
+def trusted_sales_fact(spark, source_dir, root: str | None = None) -> DataFrame:
+    warehouse = Warehouse(root or scratch_dir(spark, "trusted-sales"))
+    return orders.trusted_sales_fact(sources(spark, source_dir), warehouse)
+
+
+def late_shipment_risk(spark, source_dir) -> DataFrame:
+    return orders.late_shipment_risk(sources(spark, source_dir), scratch_dir(spark, "late-risk"))
+
+
 # Customers and products over time ------------------------------------------------------------------
 
 def unified_customers(spark, source_dir, root: str | None = None) -> DataFrame:
@@ -298,9 +307,9 @@ def product_demand_forecast(spark, source_dir) -> DataFrame:
 
 def order_calendar(spark, source_dir) -> DataFrame:
     """Each order header's OrderDate as a date, its yyyyMMdd key, calendar parts and English names."""
-    orders = consolidation.union_orders(sources(spark, source_dir))
+    headers = consolidation.union_orders(sources(spark, source_dir))
     parts, names = date_parts("OrderDate"), date_names("OrderDate")
-    return orders.select("OrderID", "OrderDate", as_date("OrderDate").alias("Date"),
+    return headers.select("OrderID", "OrderDate", as_date("OrderDate").alias("Date"),
                          date_key("OrderDate").alias("DateKey"),
                          *[parts[k].alias(k) for k in ["Year", "Quarter", "Month", "Day"]],
                          names["DayName"].alias("DayName"), names["MonthName"].alias("MonthName"))
@@ -322,8 +331,8 @@ def fact_shipping_labels(spark, source_dir) -> DataFrame:
 def order_date_keys(spark, source_dir) -> DataFrame:
     """Order headers with their order and shipped date keys looked up in DimDate (two roles)."""
     s = star(spark, source_dir)
-    orders = consolidation.union_orders(sources(spark, source_dir)).select("OrderID", "OrderDate", "ShippedDate")
-    keyed = attach_date_key(orders, s.date, "OrderDate", "OrderDateKey")
+    headers = consolidation.union_orders(sources(spark, source_dir)).select("OrderID", "OrderDate", "ShippedDate")
+    keyed = attach_date_key(headers, s.date, "OrderDate", "OrderDateKey")
     return attach_date_key(keyed, s.date, "ShippedDate", "ShippedDateKey")
 
 
@@ -342,5 +351,5 @@ def employee_names(spark, source_dir) -> DataFrame:
 
 def order_amount_labels(spark, source_dir) -> DataFrame:
     """Each order's amount from the fact, with its printed money label ('$1,234.56')."""
-    orders = sales_analysis.order_summary(star(spark, source_dir).fact)
-    return orders.select("OrderID", "OrderAmount", money_label("OrderAmount").alias("AmountLabel"))
+    summary = sales_analysis.order_summary(star(spark, source_dir).fact)
+    return summary.select("OrderID", "OrderAmount", money_label("OrderAmount").alias("AmountLabel"))

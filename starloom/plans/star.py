@@ -68,17 +68,18 @@ def dim_suppliers(suppliers: DataFrame) -> DataFrame:
                    schemas.DIM_SUPPLIERS)
 
 
-def fact_sales(lines: DataFrame, orders: DataFrame) -> DataFrame:
+def fact_sales(lines: DataFrame, orders: DataFrame, header_columns: tuple[str, ...] = ()) -> DataFrame:
     """The order-line fact: each line paired with every header row of its order.
 
     A line without a header keeps null header columns, headers without lines give nothing, and
     repeated headers multiply their lines. The date keys are computed from the header dates with
     the same expression that builds DimDate's keys, which equals looking them up in a DimDate built
     from these headers, without a join. The one join is a shuffle (or, when adaptive execution
-    measures a small side, broadcast) equi-join on OrderID with null-safe equality.
+    measures a small side, broadcast) equi-join on OrderID with null-safe equality. ``header_columns``
+    names further columns of ``orders`` to keep.
     """
     headers = orders.select(F.col("OrderID").alias("_h_order"), "CustomerID", "EmployeeID",
-                            "ShipVia", "Freight", "OrderDate", "ShippedDate")
+                            "ShipVia", "Freight", "OrderDate", "ShippedDate", *header_columns)
     joined = lines.join(headers, lines["OrderID"].eqNullSafe(headers["_h_order"]), "left")
     return joined.select(
         F.col("OrderID").cast("long").alias("OrderID"),
@@ -92,7 +93,7 @@ def fact_sales(lines: DataFrame, orders: DataFrame) -> DataFrame:
         F.col("UnitPrice").cast(schemas.MONEY).alias("SaleUnitPrice"),
         F.col("Discount").cast(schemas.FRACTION).alias("Discount"),
         sales_amount("Quantity", "UnitPrice", "Discount").cast(schemas.LINE_AMOUNT).alias("SalesAmount"),
-        F.col("Freight").cast(schemas.MONEY).alias("Freight"),
+        F.col("Freight").cast(schemas.MONEY).alias("Freight"), *header_columns,
     )
 
 

@@ -56,20 +56,21 @@ class Warehouse:
         return [v for v in list_dir(spark, tdir)
                 if v.startswith("v") and exists(spark, path_join(tdir, v, MARKER))]
 
-    def current_path(self, name: str) -> str:
+    def current_path(self, name: str, back: int = 0) -> str:
+        """Folder of the newest published version, or of the one ``back`` versions before it."""
         published = self.versions(name)
-        if not published:
-            raise NotLoadedError(f"{name} has no published version under {self.root}")
-        return path_join(self.table_dir(name), published[-1])
+        if len(published) <= back:
+            raise NotLoadedError(f"{name} has {len(published)} published versions under {self.root}")
+        return path_join(self.table_dir(name), published[-1 - back])
 
     def is_loaded(self, name: str) -> bool:
         return bool(self.versions(name))
 
-    def read(self, name: str, schema: T.StructType | None = None) -> DataFrame:
+    def read(self, name: str, schema: T.StructType | None = None, back: int = 0) -> DataFrame:
         spark = self._spark()
         schema = schema or schemas.STAR.get(name)
         reader = spark.read.schema(schema) if schema is not None else spark.read
-        return reader.parquet(self.current_path(name))
+        return reader.parquet(self.current_path(name, back))
 
     def stage(self, name: str, df: DataFrame, split_by: str | None = None) -> int:
         """Write ``df`` to the table's staging folder (replacing leftovers); returns its row count.
