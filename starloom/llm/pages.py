@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import re
+from collections import Counter
+from collections.abc import Iterator
 from html import unescape
 
 import pyarrow as pa
@@ -16,8 +18,11 @@ from starloom.session import scratch_dir
 _MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)"
     r"|<(script|style|noscript|template|textarea|select|svg|iframe|title)\b.*?(?:</\1\s*>|\Z)"
-    r"|<(/?)([a-z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>"
+    r"|<(/?)([a-z][^\s/>]*)((?:[^>\"']|\"[^\"]*+\"|'[^']*+')*+)>"
     r"|<[!?/][^>]*>", re.S | re.I)
+#: The same for a page with a quote that never ends: a tag ends at the next bracket.
+_UNQUOTED = re.compile(_MARKUP.pattern.replace("""(?:[^>\\"']|\\"[^\\"]*+\\"|'[^']*+')*+""", "[^>]*"), re.S | re.I)
+_START = re.compile(r"<(?=[a-z!?/])", re.I)
 _NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.I)
 _CLASS = re.compile(r"\bclass\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.I)
 
@@ -28,12 +33,28 @@ BLOCKS = set("address article aside blockquote body caption center dd details di
              "tfoot th thead tr ul".split())
 #: Elements without main text, and words that mark others so as a class, id or role. As part of a longer name
 #: (has-sidebar, comments-open) they may also stand at the element around the main text.
-SKIPPED = set("aside button dialog footer form head nav menu".split())
-MARKS = set("ad ads advert advertisement banner breadcrumb breadcrumbs comment comments consent cookie cookies disqus "
-            "footer masthead menu modal nav navbar navigation newsletter notice notices popup promo promoted related "
+SKIPPED = set("aside button dialog footer head nav menu".split())
+MARKS = set("ad ads advert advertisement banner breadcrumb breadcrumbs comment comments consent cookie cookies copyright disqus "
+            "footer legal masthead menu modal nav navbar navigation newsletter notice notices popup promo promoted related "
             "respond share sharing sidebar social sponsor sponsored subscribe".split())
 
 
+HEADINGS = ["h1", "h2", "h3", "h4", "h5", "h6"]
+
+
+def markup(html: str) -> Iterator[re.Match]:
+    """Comments, elements without text and tags, in one pass whatever is broken."""
+    pattern, at, end = _MARKUP, 0, html.rfind(">") + 1
+    while start := _START.search(html, at, end):
+        found = pattern.match(html, start.start(), end)
+        if not found and pattern is _MARKUP:  # there is a bracket to come, so some quote has no end
+            pattern = _UNQUOTED
+            continue
+        if found:
+            yield found
+        at = found.end() if found else start.end()
+
+
 def values(pattern: re.Pattern, attributes: str) -> str:
     return " ".join(a or b or c for a, b, c in pattern.findall(attributes)).lower()
 
@@ -43,7 +64,7 @@ class Page:
 
     ``parents`` and ``paths`` describe elements in page order; a path stands for the tags and classes
     from the root down, numbers in class names left out. ``blocks`` are (element, text, characters
-    inside links).
+    inside links, and whether it is a heading, a paragraph or neither).
     """
 
     def __init__(self, html: str):
@@ -62,11 +83,16 @@ class Page:
         """Read the page without marked elements, but for those numbered in ``main``."""
         self.marked = [[0, 0, 0]]
         self.parents, self.paths, self.blocks = [0], [0], []
-        self.text, self.linked = [], 0
+        self.text, self.linked, self.kind = [], 0, ""
         # Open elements: tag, number of the nearest kept element, whether skipped, nearest marked element.
-        stack, links, end = [("", 0, False, 0)], 0, 0
-        for found in _MARKUP.finditer(html):
-            self._add(html[end:found.start()], stack[-1], links)
+        stack, self.open, end = [("", 0, False, 0)], Counter(), 0
+
+        def close(size: int) -> None:
+            self.open.subtract(x[0] for x in stack[size:])
+            del stack[size:]
+
+        for found in markup(html):
+            self._add(html[end:found.start()], stack[-1])
             end = found.end()
             closing, tag, attributes = found[2], (found[3] or "").lower(), found[4] or ""
             if not tag:
@@ -76,27 +102,22 @@ class Page:
             if tag in BLOCKS:
                 self._end_block(stack[-1][1])
             if closing:
-                if any(x[0] == tag for x in stack[1:]):
-                    while stack.pop()[0] != tag:
-                        pass
-                    links = sum(x[0] == "a" for x in stack) if links else 0
+                if self.open[tag] > 0:
+                    close(next(i for i in range(len(stack) - 1, 0, -1) if stack[i][0] == tag))
                 continue
-            if tag in BLOCKS and any(x[0] in ("p", "head") for x in stack):
-                at = next(i for i, x in enumerate(stack) if x[0] in ("p", "head"))
-                del stack[at:]
-                links = sum(x[0] == "a" for x in stack) if links else 0
+            if tag in BLOCKS and (self.open["p"] > 0 or self.open["head"] > 0):
+                close(next(i for i, x in enumerate(stack) if x[0] in ("p", "head")))
             if tag in VOID:
                 continue
-            links += tag == "a"
             _, node, skipped, mark = stack[-1]
-            if not skipped and tag not in ("html", "body", "main") and (tag in SKIPPED or attributes):
+            if not skipped and tag not in ("html", "body", "main") and (tag in SKIPPED or tag == "form" or attributes):
                 names = values(_NAMES, attributes)
                 skipped = tag in SKIPPED or not MARKS.isdisjoint(names.split())
-                if not skipped and not MARKS.isdisjoint(re.split(r"[\s_-]+", names)):
+                if not skipped and (tag == "form" or not MARKS.isdisjoint(re.split(r"[\s_-]+", names))):
                     self.marked.append([mark, 0, 0])
                     if len(self.marked) - 1 not in main:
                         mark = len(self.marked) - 1
-            if tag == "header" and not any(x[0] in ("article", "main") for x in stack):
+            if tag == "header" and self.open["article"] <= 0 and self.open["main"] <= 0:
                 skipped = True
             if tag in BLOCKS and tag != "p" and not skipped and not mark:
                 name = f"{self.paths[node]}/{tag}.{re.sub('[0-9]+', '', values(_CLASS, attributes))}"
@@ -104,34 +125,34 @@ class Page:
                 self.paths.append(xxhash.xxh64_intdigest(name) >> 1)
                 node = len(self.paths) - 1
             stack.append((tag, node, skipped, mark))
-        self._add(html[end:], stack[-1], links)
+            self.open[tag] += 1
+        self._add(html[end:], stack[-1])
         self._end_block(stack[-1][1])
 
-    def _add(self, text: str, inside: tuple, links: int) -> None:
+    def _add(self, text: str, inside: tuple) -> None:
         if not text or inside[2]:
             return
-        size = len(text.strip())
+        size, links = len(text.strip()), self.open["a"] > 0
         self.marked[inside[3]][1] += size
         self.marked[inside[3]][2] += size if links else 0
         if not inside[3]:
             self.text.append(unescape(text))
             self.linked += len(text) if links else 0
+            self.kind = "h" if any(self.open[h] > 0 for h in HEADINGS) else "p" if self.open["p"] > 0 else ""
 
     def _end_block(self, node: int) -> None:
         if self.text and (text := " ".join("".join(self.text).split())):
-            self.blocks.append((node, text, self.linked))
+            self.blocks.append((node, text, self.linked, self.kind))
         self.text, self.linked = [], 0
 
     def best_path(self) -> int:
         """Path of the element with the most text close below it; text in links counts against it.
 
-        An element around it is taken instead as long as what that adds is mostly text outside links, such
-        as the headline or another section.
+        An element around it is taken instead as long as what that adds reads like more of the article: text
+        outside links that is a heading, or as long as its paragraphs tend to be and marked up like them.
         """
-        scores, sizes, in_links = ([0.0] * len(self.paths) for _ in range(3))
-        for node, text, linked in self.blocks:
-            sizes[node] += len(text)
-            in_links[node] += linked
+        scores, sizes, alike = ([0.0] * len(self.paths) for _ in range(3))
+        for node, text, linked, _ in self.blocks:
             share = float(len(text) - 2 * linked)
             for _ in range(4):
                 scores[node] += share
@@ -139,14 +160,23 @@ class Page:
                 if not node:
                     break
                 node = self.parents[node]
+        best = max(range(len(scores)), key=scores.__getitem__)
+        kinds = Counter()
+        for node, text, _, kind in self.blocks:
+            kinds[kind] += len(text) if node == best else 0
+        kind_here = max(("p", ""), key=kinds.__getitem__)
+        for node, text, linked, kind in self.blocks:
+            sizes[node] += len(text)
+            if 2 * linked < len(text) and (kind == "h" or kind == kind_here and len(text) >= 60):
+                alike[node] += len(text)
         for node in range(len(scores) - 1, 0, -1):
             sizes[self.parents[node]] += sizes[node]
-            in_links[self.parents[node]] += in_links[node]
-        best = node = max(range(len(scores)), key=scores.__getitem__)
+            alike[self.parents[node]] += alike[node]
+        node = best
         while node:
             inner, node = node, self.parents[node]
             if added := sizes[node] - sizes[inner]:
-                if 2 * (in_links[node] - in_links[inner]) >= added:
+                if 2 * (alike[node] - alike[inner]) <= added:
                     break
                 best = node
         return self.paths[best]
@@ -159,7 +189,7 @@ class Page:
         inside = [False] * len(self.paths)
         for node, parent in enumerate(self.parents):
             inside[node] = self.paths[node] == path or inside[parent]
-        return "\n".join(text for node, text, _ in self.blocks if inside[node])
+        return "\n".join(text for node, text, *_ in self.blocks if inside[node])
 
 
 def main_text(pages: DataFrame, candidates: int = 5) -> DataFrame:

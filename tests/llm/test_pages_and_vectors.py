@@ -1,5 +1,7 @@
 """Page extraction and the embedding join. All rows are made up for the tests."""
 
+import time
+
 import numpy as np
 
 from starloom.llm import embeddings, pages
@@ -64,3 +66,23 @@ def test_no_task_holds_a_whole_cell(spark):
         sizes[r.cell, r.one, r.two] = sizes.get((r.cell, r.one, r.two), 0) + len(ids)
         met.update(ids.tolist())
     assert max(sizes.values()) < 300 and met == set(range(1500))
+
+
+def test_forms_and_unlinked_boilerplate():
+    story = "<h1>Headline</h1><p>" + "A story with enough words to be one. " * 5 + "<p>" + "It goes on for a second paragraph as well. " * 4
+    want = ["Headline", ("A story with enough words to be one. " * 5).strip(), ("It goes on for a second paragraph as well. " * 4).strip()]
+    around = ("<body><div class='header'>The best site for stories since 1999, read by many people every day</div>{}<div class='legal'><p>"
+              "All texts belong to their owners and may not be copied without their consent.</div><div id='right-column'>Today is a fine day"
+              "</div></body>").format
+    for html in (f"<body><form action='/'><div class='story'>{story}</div><input type=hidden></form></body>", around(f"<div class='story'>{story}</div>"),
+                 around(f"<form><div class='story'>{story}</div></form>"), f"<div class='story'>{story}</div><form><p>Your e-mail address, please</form>"):
+        assert pages.Page(html).extract([]).split("\n") == want
+
+
+def test_broken_markup_takes_linear_time():
+    for html in ("<a " * 300_000, "<a " * 300_000 + ">", "<a x='\"" * 140_000 + ">", "<a href=\"x " * 90_000 + "<b>", "<p>x</q>" * 100_000,
+                 "<div>" * 50_000 + "x" + "</div>" * 50_000, "<!-- " * 200_000):
+        start = time.process_time()
+        pages.Page(html).extract([])
+        assert time.process_time() - start < 15  # seconds where it took minutes
+    assert pages.Page("<p>one</p><a title='never ends>two</a><p>three</p>").extract([]).split("\n") == ["one", "two", "three"]
