@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from starloom.llm.components import connected_components
 from starloom.llm.language_model import mix
 from starloom.llm.simhash import from_bits
-from starloom.llm.text import ALNUM, as_bytes, blocks, chunks, hashes
+from starloom.llm.text import ALNUM, as_bytes, blocks, chunks, free_names, hashes
 from starloom.session import scratch_dir
 
 #: Fingerprints at most 3 bits apart agree in one of 4 blocks of 16 bits.
@@ -222,9 +222,10 @@ def without_repeated_lines(documents: DataFrame, min_chars: int = 9, similarity:
     if they repeat one exactly, but for case and punctuation. Blank lines stay. A null text stays null; a text whose lines all repeat becomes empty. Rows without doc_id are
     neither changed nor compared; rows with one doc_id are edited alike. No rows give none.
     """
-    drop = repeated_lines(documents, min_chars, similarity).select(F.col("doc_id").alias("_id"), "numbers")
-    joined = documents.drop("lines_removed").join(drop, F.col("doc_id").cast("long") == F.col("_id"), "left")
-    left = F.filter(F.split("text", "\n", -1), lambda _, i: ~F.array_contains("numbers", i))
-    text = F.when(F.col("numbers").isNull(), F.col("text")).otherwise(F.array_join(left, "\n"))
+    own, numbers = free_names(documents.columns, "own_id", "numbers")
+    drop = repeated_lines(documents, min_chars, similarity).select(F.col("doc_id").alias(own), F.col("numbers").alias(numbers))
+    joined = documents.drop("lines_removed").join(drop, F.col("doc_id").cast("long") == F.col(own), "left")
+    left = F.filter(F.split("text", "\n", -1), lambda _, i: ~F.array_contains(numbers, i))
+    text = F.when(F.col(numbers).isNull(), F.col("text")).otherwise(F.array_join(left, "\n"))
     return joined.withColumn("text", text).withColumn(
-        "lines_removed", F.coalesce(F.size("numbers"), F.lit(0))).drop("_id", "numbers")
+        "lines_removed", F.coalesce(F.size(numbers), F.lit(0))).drop(own, numbers)

@@ -51,18 +51,26 @@ class Prefixes:
         self.keys = keys[self.node]
         self.piece = np.full(len(nodes), -1, np.int32)
         self.piece[list(whole)] = list(whole.values())
+        self.roots = np.zeros(0x110000, np.int32)  # the node of each first character; 0 if there is none
+        first = (self.keys >= 0) & (self.keys < 1 << 21)
+        self.roots[self.keys[first]] = self.node[first]
 
     def matches(self, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Piece, begin and end of every match; the last character is in no piece."""
-        begin, node, end, found = np.arange(len(codes), dtype=np.int32), np.zeros(len(codes), np.int64), 0, []
+        node, end, found = self.roots[codes], 1, []
+        begin = np.flatnonzero(node).astype(np.int32)
+        node = node[begin].astype(np.int64)
         while begin.size:
+            piece = self.piece[node]
+            whole = piece >= 0
+            found.append((piece[whole], begin[whole], begin[whole] + np.int32(end)))
             wanted = node << 21 | codes[begin + end]
             slot = np.searchsorted(self.keys, wanted)
             slot[slot == len(self.keys)] = 0
             known = self.keys[slot] == wanted
             begin, node, end = begin[known], self.node[slot[known]].astype(np.int64), end + 1
-            whole = self.piece[node] >= 0
-            found.append((self.piece[node[whole]], begin[whole], begin[whole] + np.int32(end)))
+        if not found:
+            return tuple(np.zeros((3, 0), np.int32))
         return tuple(map(np.concatenate, zip(*found)))
 
 
@@ -241,12 +249,13 @@ def encode(documents: DataFrame, model: bytes, samples: int = 2, sharpness: floa
 
     def scan(batches):
         words, prefixes, weights = vocabulary(sent.value), prefixes_of(sent.value), weights_of(sent.value, sharpness)
-        spelt = spellings(sent.value)
+        spelt = Spelling(spellings(sent.value))
         split, normalise = words.segments.findall, words.processor.normalize
         for batch in chunks(batches, "text", 2 << 20):
             ids = Ids()
             normal = [normalise(x) if x else "" for x in batch["text"].to_pylist()]
             texts = [split(x) if x else [] for x in normal]
+            wanted = [x.replace(SPACE, " ").removeprefix(" ").encode("utf-8", "replace") for x in normal]
             segments = np.array([ids[x] for text in texts for x in text], np.int64)
             lattice = Lattice(list(ids), words, prefixes, weights)
             keys = batch["doc_id"].fill_null(-1).to_numpy(zero_copy_only=False).view(np.uint64)
@@ -256,8 +265,7 @@ def encode(documents: DataFrame, model: bytes, samples: int = 2, sharpness: floa
                     continue
                 tokens, many = token_ids(lattice.piece[np.concatenate(ways)], words)
                 ends = np.append(0, np.cumsum(many))[np.append(0, np.cumsum([len(x) for x in ways]))]
-                restored = [spell(tokens[start:end].tolist(), spelt) == normal[i].replace(SPACE, " ").removeprefix(" ")
-                            for i, start, end in zip(own, ends, ends[1:])]
+                restored = [text.removeprefix(b" ") == wanted[i] for i, text in zip(own, spelt.texts(tokens, ends))]
                 yield pa.RecordBatch.from_pydict({
                     "doc_id": batch["doc_id"].take(pa.array(own)), "sample": np.full(len(own), sample, np.int32),
                     "ids": pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(tokens, pa.int32())),
@@ -286,6 +294,24 @@ def decode(encoded: DataFrame, model: bytes, column: str = "ids", into: str = "t
     return encoded.withColumn(into, text(F.filter(column, lambda x: x.isNotNull())))
 
 
+class Spelling:
+    """The bytes of all token ids in one array, from which many texts are copied at once."""
+
+    def __init__(self, spelt: dict[int, bytes]):
+        self.sizes = np.zeros(max(spelt, default=0) + 1, np.int32)
+        self.sizes[list(spelt)] = [len(x) for x in spelt.values()]
+        self.begin = np.cumsum(self.sizes, dtype=np.int32) - self.sizes
+        self.data = np.frombuffer(b"".join(spelt[i] for i in sorted(spelt)), np.uint8)
+
+    def texts(self, ids: np.ndarray, ends: np.ndarray) -> list[bytes]:
+        """The bytes of ``ids[ends[i]:ends[i + 1]]`` for every i."""
+        sizes = self.sizes[ids]
+        stops = np.cumsum(sizes, dtype=np.int32)
+        data = self.data[np.arange(stops[-1] if len(ids) else 0, dtype=np.int32) + np.repeat(self.begin[ids] - stops + sizes, sizes)].tobytes()
+        edges = np.append(0, stops)[ends].tolist()
+        return [data[a:b] for a, b in zip(edges, edges[1:])]
+
+
 def spell(ids: Iterable[int], spelt: dict[int, bytes]) -> str:
     """The text of a list of token ids."""
     return b"".join(spelt.get(x, b"") for x in ids).decode("utf-8", "replace").removeprefix(" ")

@@ -63,3 +63,9 @@ def chunks(batches: Iterator[pa.RecordBatch], column: str, size: int = 8 << 20)
 def as_bytes(column: pa.Array) -> list[bytes]:
     """UTF-8 bytes of each value; a null is empty."""
     return [x or b"" for x in column.cast(pa.binary()).to_pylist()]
+
+
+def free_names(taken: list[str], *names: str) -> list[str]:
+    """Column names that clash with none of those taken, whatever their case."""
+    used = {x.lower() for x in taken}
+    return [next(x for x in ("_" * k + name for k in range(len(used) + 1)) if x.lower() not in used) for name in names]
