@@ -18,6 +18,9 @@ from starloom.session import scratch_dir
 
 #: Fingerprints at most 3 bits apart agree in one of 4 blocks of 16 bits.
 MAX_BITS, BLOCKS = 3, 4
+#: Bits that lines with a long word in common may be apart: 900 by their length, within these limits. A changed word
+#: moves more bits of a short line.
+BITS_BY_LENGTH, LONG_BITS, SHORT_BITS = 900, 16, 34
 #: An odd number; a word's hash sums its bytes times the powers of it.
 FACTOR = 0x9E3779B97F4A7C15
 #: A UTF-8 character of a script that puts no spaces between words: Chinese, Japanese, Thai, Lao, Burmese, Khmer.
@@ -61,36 +64,72 @@ def simhashes(lines: list[bytes], sizes: np.ndarray) -> np.ndarray:
     return from_bits(2 * counts > sizes[:, None])
 
 
-def line_table(documents: DataFrame, min_chars: int) -> DataFrame:
-    """doc_id, number (from 0) and key of every line that is not blank, and the SimHash of those of ``min_chars`` or more.
+def longest_words(lines: list[bytes], sizes: np.ndarray, unspaced: np.ndarray, share: float) -> pa.ListArray:
+    """Hashes of each line's longest words, as many as hold more than ``share`` of the letters of its distinct words.
 
-    The key is a hash of the words, or of the line itself if it has none.
+    Two lines have one of these in common if the words they share hold all but ``share`` of the letters of
+    either, or all but one word: of the words they share, the longest comes early in both. Equal lengths are
+    ordered by hash. In an ``unspaced`` line, runs of three characters stand for words.
+    """
+    text = b" ".join(lines)
+    keys, line = word_keys(text), np.repeat(np.arange(len(lines)), sizes)
+    letters = np.diff(np.flatnonzero(np.frombuffer(text + b" ", np.uint8) == 32), prepend=-1) - 1
+    if unspaced.any():
+        left = np.cumsum(sizes)[line] - np.arange(len(line))
+        runs = np.flatnonzero(unspaced[line] & (left > 2))
+        letters[unspaced[line]] = 0
+        letters[runs] = 1
+        keys[runs] = mix((keys[runs] * np.uint64(3) + keys[runs + 1]) * np.uint64(3) + keys[runs + 2])
+    order = np.lexsort((keys, -letters, line))
+    keys, line, letters = keys[order], line[order], letters[order]
+    new = np.append(True, (keys[1:] != keys[:-1]) | (line[1:] != line[:-1]))
+    keys, line, letters = keys[new], line[new], letters[new]
+    first = np.flatnonzero(np.diff(line, prepend=-1))
+    total = np.add.reduceat(letters, first)
+    before = np.cumsum(letters) - letters
+    before -= before[first][line]
+    chosen = before <= np.maximum(share * total, letters[first])[line]
+    ends = np.append(0, np.cumsum(np.bincount(line[chosen], minlength=len(lines))))
+    return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(keys[chosen].view(np.int64)))
+
+
+def line_table(documents: DataFrame, min_chars: int, similarity: float) -> DataFrame:
+    """doc_id, number (from 0) and key of every line that is not blank.
+
+    The key is a hash of the words, or of the line itself if it has none. Lines of ``min_chars`` or more also have
+    their SimHash, their length and their longest words.
     """
     def scan(batches):
         for batch in chunks(batches, "text", 2 << 20):
-            owners, numbers, keys, long, parts = [], [], [], [], []
+            owners, numbers, keys, long, parts, chars = [], [], [], [], [], []
             for doc_id, data in zip(batch["doc_id"].to_pylist(), as_bytes(batch["text"])):
                 for number, line in enumerate(data.split(b"\n")):
                     if not (line := line.strip()):
                         continue
                     key = b" ".join(normal(line))
-                    if key and len(key) >= min_chars and len(key.decode("utf-8", "replace")) >= min_chars:
+                    if key and len(key) >= min_chars and (n := len(key.decode("utf-8", "replace"))) >= min_chars:
                         long.append(len(keys))
                         parts.append(features(key))
+                        chars.append((n, len(parts[-1]) > key.count(b" ") + 1))
                     owners.append(doc_id)
                     numbers.append(number)
                     keys.append(key or b" " + line)
             if keys:
-                bits, known = np.zeros(len(keys), np.int64), np.zeros(len(keys), bool)
+                at = np.full(len(keys), -1)
+                at[long] = np.arange(len(long))
+                at = pa.array(at, mask=at < 0)
+                bits, size, words = pa.array([], pa.int64()), pa.array([], pa.int32()), pa.array([], pa.list_(pa.int64()))
                 if long:
-                    known[long] = True
-                    bits[long] = simhashes([b" ".join(x) for x in parts], np.array([len(x) for x in parts])).view(np.int64)
+                    spaced, sizes = [b" ".join(x) for x in parts], np.array([len(x) for x in parts])
+                    n, unspaced = np.array(chars).T
+                    bits, size = pa.array(simhashes(spaced, sizes).view(np.int64)), pa.array(n, pa.int32())
+                    words = longest_words(spaced, sizes, unspaced > 0, 1 - similarity)
                 yield pa.RecordBatch.from_pydict({
                     "doc_id": pa.array(owners, pa.int64()), "number": pa.array(numbers, pa.int32()),
-                    "key": hashes(keys).view(np.int64), "bits": pa.array(bits, mask=~known)})
+                    "key": hashes(keys).view(np.int64), "bits": bits.take(at), "size": size.take(at), "words": words.take(at)})
 
     return (documents.where("doc_id is not null").select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-            .mapInArrow(scan, "doc_id long, number int, key long, bits long"))
+            .mapInArrow(scan, "doc_id long, number int, key long, bits long, size int, words array<long>"))
 
 
 def edit_distance(a: str | list[str], b: str | list[str]) -> int:
@@ -129,66 +168,113 @@ def alike(a: str, b: str, similarity: float) -> bool:
     return edit_distance(a, b) <= allowed
 
 
-def with_partner(table: pa.Table) -> pa.Table:
-    """Rows (slot, key, bits) that have another one of their slot within ``MAX_BITS`` bits."""
+def close(slots: np.ndarray, apart: np.ndarray, a: np.ndarray, b: np.ndarray, similarity: float) -> np.ndarray:
+    """Whether lines of ``a`` and ``b`` characters that meet in a slot are worth comparing, by the bits that set them apart."""
+    shorter, longer = np.minimum(a, b), np.maximum(a, b)
+    limit = np.where(slots >= 0, MAX_BITS, np.clip(BITS_BY_LENGTH // shorter, LONG_BITS, SHORT_BITS))
+    return (np.bitwise_count(apart.view(np.uint64)) <= limit) & (longer - shorter <= (1 - similarity) * longer + 1e-9)
+
+
+def with_partner(table: pa.Table, similarity: float) -> pa.Table:
+    """Rows (key, bits, size, slot) that have another one of their slot to be compared with."""
     slots = table["slot"].to_numpy()
     order = np.argsort(slots, kind="stable")
-    slots, bits = slots[order], table["bits"].to_numpy()[order]
+    slots, bits, size = slots[order], table["bits"].to_numpy()[order], table["size"].to_numpy()[order]
     near, step, left = np.zeros(len(slots), bool), 1, np.arange(len(slots))
     while (left := left[left + step < len(slots)]).size:
         left = left[slots[left] == slots[left + step]]
-        pair = left[np.bitwise_count(bits[left] ^ bits[left + step]) <= MAX_BITS]
+        pair = left[close(slots[left], bits[left] ^ bits[left + step], size[left], size[left + step], similarity)]
         near[pair] = near[pair + step] = True
         step += 1
     return table.take(pa.array(order[near]))
 
 
 def links(table: pa.Table, similarity: float) -> pa.Table:
-    """Edges that connect the alike lines of each slot, from rows (slot, key, bits, line).
+    """Edges that connect the alike lines of each slot, from rows (key, bits, size, slot, line).
 
     A pair is only compared in the first block that its fingerprints share, and while its lines are in
-    different sets, so lines that are all alike cost few comparisons each.
+    different sets, so lines that are all alike cost few comparisons each. Lines that only a long word brought
+    together are compared by character if their common words hold half the letters of the longer one.
     """
     slots = table["slot"].to_numpy()
     order = np.argsort(slots, kind="stable")
-    keys, bits = table["key"].to_numpy()[order], table["bits"].to_numpy()[order]
+    slots, keys, bits, size = slots[order], *(table[c].to_numpy()[order] for c in ("key", "bits", "size"))
     lines = table["line"].take(pa.array(order)).to_pylist()
-    edges = []
-    starts = np.flatnonzero(np.diff(slots[order], prepend=-1))
+    bags: dict[int, set[bytes]] = {}
+
+    def bag(i: int) -> set[bytes]:
+        if keys[i] not in bags:
+            bags[keys[i]] = set(features(lines[i].encode()))
+        return bags[keys[i]]
+
+    def related(i: int, j: int) -> bool:
+        a, b = bag(i), bag(j)
+        return 2 * sum(map(len, a & b)) >= max(sum(map(len, a)), sum(map(len, b)))
+
+    edges, different = [], set()
+    starts = np.flatnonzero(np.append(True, slots[1:] != slots[:-1])) if len(slots) else np.zeros(0, int)
     for start, end in zip(starts.tolist(), [*starts[1:].tolist(), len(keys)]):
-        member = np.arange(end - start)  # of which set
+        member, slot = np.arange(end - start), slots[start]  # of which set
         for i in range(start + 1, end):
             apart = bits[start:i] ^ bits[i]
-            near = np.bitwise_count(apart) <= MAX_BITS
-            for block in range(slots[order[start]] % BLOCKS):  # pairs that an earlier block has in common
+            near = close(slot, apart, size[start:i], size[i], similarity)
+            for block in range(slot % BLOCKS if slot >= 0 else 0):  # pairs that an earlier block has in common
                 near &= apart >> 16 * block & 0xFFFF != 0
             for j in np.flatnonzero(near).tolist():
-                if member[j] != member[i - start] and alike(lines[start + j], lines[i], similarity):
-                    edges.append((keys[start + j], keys[i]))
+                if member[j] == member[i - start] or (pair := tuple(sorted((keys[start + j], keys[i])))) in different:
+                    continue
+                if (slot >= 0 or related(start + j, i)) and alike(lines[start + j], lines[i], similarity):
+                    edges.append(pair)
                     member[member == member[i - start]] = member[j]
+                else:
+                    different.add(pair)
     a, b = zip(*edges) if edges else ((), ())
     return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
 
 
+def split_slots(slots: DataFrame, folder: str, largest: int) -> DataFrame:
+    """The rows, with each slot of more than ``largest`` of them split so that any two of its rows still meet somewhere.
+
+    Such a slot is dealt into parts, and there is a new slot for each two parts. Twice ``largest`` rows meet in it.
+    """
+    spark = slots.sparkSession
+    slots.groupBy("slot").agg(F.count("*").alias("n")).where(F.col("n") > largest).write.parquet(f"{folder}/large")
+    large = spark.read.parquet(f"{folder}/large")
+    if large.isEmpty():
+        return slots
+    parts = F.ceil(F.coalesce("n", F.lit(1)) / largest).cast("int")
+    own = F.pmod(F.xxhash64("key"), F.col("parts"))
+    pair = F.xxhash64("slot", F.least("own", "other"), F.greatest("own", "other")).bitwiseOR(F.lit(-1 << 63))
+    return (slots.join(large, "slot", "left").withColumn("parts", parts).withColumn("own", own)
+            .withColumn("other", F.explode(F.expr("sequence(0L, parts - 1L)")))
+            .select("key", "bits", "size", F.when(F.col("parts") == 1, F.col("slot")).otherwise(pair).alias("slot")))
+
+
 def repeated_lines(documents: DataFrame, min_chars: int = 9, similarity: float = 0.8,
-                   shard_rows: int = 50_000) -> DataFrame:
+                   shard_rows: int = 50_000, largest: int = 10_000) -> DataFrame:
     """Lines to remove so that one of each connected group of alike lines is left: doc_id, numbers.
 
-    Lines are alike if their words are equal, or if both have ``min_chars`` characters or more, their SimHashes
-    are at most 3 bits apart and their edit similarity is ``similarity`` or more. The one that stays is the first by doc_id and number.
+    Lines are alike if their words are equal, or if both have ``min_chars`` characters or more and their edit
+    similarity is ``similarity`` or more. Of those, lines are compared whose SimHashes are at most 3 bits apart, and
+    lines that share one of their longest words (see ``longest_words``) and are at most 16 bits apart, or up to 34 if short.
+    The one that stays is the first by doc_id and number. At most about ``2 * largest`` lines are compared at once.
     """
     spark = documents.sparkSession
     folder = scratch_dir(spark, "lines")
-    line_table(documents, min_chars).write.parquet(f"{folder}/all")
+    line_table(documents, min_chars, similarity).write.parquet(f"{folder}/all")
     every = spark.read.parquet(f"{folder}/all")
-    (every.groupBy("key", "bits").agg(F.min(F.struct("doc_id", "number")).alias("first"), F.count("*").alias("n"))
+    (every.groupBy("key", "bits", "size").agg(F.min(F.struct("doc_id", "number", "words")).alias("first"), F.count("*").alias("n"))
+     .select("key", "bits", "size", "n", F.struct("first.doc_id", "first.number").alias("first"), "first.words")
      .write.parquet(f"{folder}/distinct"))
     distinct = spark.read.parquet(f"{folder}/distinct")
     shards = distinct.count() // shard_rows + 1
-    slot = lambda k: F.shiftrightunsigned("bits", 16 * k).bitwiseAND(0xFFFF) * BLOCKS + k
-    slots = distinct.where("bits is not null").select("key", "bits", F.explode(F.array(*map(slot, range(BLOCKS)))).alias("slot"))
-    shard = F.pmod(F.xxhash64("slot"), F.lit(shards * BLOCKS))
-    (slots.groupBy(shard).applyInArrow(with_partner, "key long, bits long, slot long")
+    # Slots of fingerprint blocks are small numbers, those of words are negative.
+    blocks_of = F.array(*(F.shiftrightunsigned("bits", 16 * k).bitwiseAND(0xFFFF) * BLOCKS + k for k in range(BLOCKS)))
+    words_of = F.transform("words", lambda x: x.bitwiseOR(F.lit(-1 << 63)))
+    slots = split_slots(distinct.where("bits is not null").select(
+        "key", "bits", "size", F.explode(F.concat(blocks_of, words_of)).alias("slot")), folder, largest)
+    shard = F.pmod(F.xxhash64("slot"), F.lit(shards * 2 * BLOCKS))
+    (slots.groupBy(shard).applyInArrow(lambda table: with_partner(table, similarity), "key long, bits long, size int, slot long")
      .write.parquet(f"{folder}/near"))
     near = spark.read.parquet(f"{folder}/near")
 

@@ -235,3 +235,31 @@ def test_corpus_keeps_documents_without_id_and_one_of_each_copy(spark, sf0001):
     assert Counter(map(tuple, once.collect())) == Counter([(1, plain[0]), (None, plain[1]), (2, plain[2]), (None, item)])
     clean = corpus_pipeline.drop_benchmark_passages(spark, docs, sf0001)
     assert Counter(map(tuple, clean.collect())) == Counter(rows[:-1])
+
+
+def changed_lines(rng: random.Random, sizes: range, n: int) -> list[tuple[str, str]]:
+    """Made-up lines, each with one that differs by a word put in, left out or replaced and has 0.8 of it or more."""
+    vocabulary = ["".join(rng.choices("aeioulmnrst", k=rng.randint(1, 10))) for _ in range(3000)]
+    out = []
+    while len(out) < n:
+        words = rng.choices(vocabulary, [1 / (i + 3) for i in range(3000)], k=rng.choice(sizes))
+        at, new = rng.randrange(len(words)), rng.choice(vocabulary)
+        other = words[:at] + rng.choice([[new], [], [words[at], new]]) + words[at + 1:]
+        a, b = " ".join(words), " ".join(other)
+        if a != b and min(len(a), len(b)) >= 9 and lines.edit_distance(a, b) <= 0.2 * max(len(a), len(b)):
+            out.append((a, b))
+    return out
+
+
+@pytest.mark.parametrize("largest", [10_000, 40])
+def test_nearly_all_changed_lines_are_found_at_every_length(spark, largest):
+    rng, sizes = random.Random(9), [range(3, 5), range(5, 10), range(10, 20), range(20, 50), range(50, 100), range(100, 200)]
+    found = [changed_lines(rng, size, 60) for size in sizes]
+    rows = [(1000 * k + i + 500 * second, pair[second]) for k, part in enumerate(found) for i, pair in enumerate(part) for second in (0, 1)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    gone = {r.doc_id for r in lines.repeated_lines(docs, largest=largest).collect()}
+    for k in range(len(sizes)):
+        assert sum(1000 * k + 500 + i in gone for i in range(60)) >= 54
+    texts = [b for _, b in sorted(rows)]
+    alone = {i for i, a in sorted(rows) if not any(a is not b and lines.alike(a, b, 0.8) for b in texts)}
+    assert not gone & alone
