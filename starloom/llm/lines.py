@@ -2,25 +2,28 @@
 
 from __future__ import annotations
 
-import os
 import re
+from collections.abc import Iterator
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starloom.llm.components import connected_components
+from starloom.llm.components import Forest, connected_components
 from starloom.llm.language_model import mix
 from starloom.llm.simhash import from_bits
 from starloom.llm.text import ALNUM, as_bytes, blocks, chunks, free_names, hashes
 from starloom.session import scratch_dir
 
-#: Fingerprints at most 3 bits apart agree in one of 4 blocks of 16 bits.
-MAX_BITS, BLOCKS = 3, 4
-#: Bits that lines with a long word in common may be apart: 900 by their length, within these limits. A changed word
-#: moves more bits of a short line.
+#: Bits that lines to be compared may be apart: 900 by their length, within these limits. A changed word moves more bits
+#: of a short line.
 BITS_BY_LENGTH, LONG_BITS, SHORT_BITS = 900, 16, 34
+#: Lines of 12 words or more meet by runs of three words, lines of up to 15 by their longest words.
+RUN_WORDS, LONGEST_WORDS = 12, 15
+#: How many runs of three words stand for a line.
+RUNS = 8
 #: An odd number; a word's hash sums its bytes times the powers of it.
 FACTOR = 0x9E3779B97F4A7C15
 #: A UTF-8 character of a script that puts no spaces between words: Chinese, Japanese, Thai, Lao, Burmese, Khmer.
@@ -52,7 +55,12 @@ def word_keys(text: bytes) -> np.ndarray:
 
 def simhashes(lines: list[bytes], sizes: np.ndarray) -> np.ndarray:
     """SimHash of each line of ``sizes`` words (none of them empty), which single spaces part."""
-    octets = word_keys(b" ".join(lines)).astype("<u8").view(np.uint8).reshape(-1, 8)
+    return simhashes_of(word_keys(b" ".join(lines)), sizes)
+
+
+def simhashes_of(keys: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """SimHash of each line from the hashes of its words."""
+    octets = keys.astype("<u8").view(np.uint8).reshape(-1, 8)
     # A byte for each bit, added 8 bytes at a time; a byte holds the sum of up to 255 words.
     flags = np.unpackbits(octets, axis=1, bitorder="little").view(np.uint64)
     parts = (sizes + 254) // 255
@@ -64,40 +72,87 @@ def simhashes(lines: list[bytes], sizes: np.ndarray) -> np.ndarray:
     return from_bits(2 * counts > sizes[:, None])
 
 
-def longest_words(lines: list[bytes], sizes: np.ndarray, unspaced: np.ndarray, share: float) -> pa.ListArray:
-    """Hashes of each line's longest words, as many as hold more than ``share`` of the letters of its distinct words.
+def runs_of_three(keys: np.ndarray) -> np.ndarray:
+    """Hash of each word with the two after it; the last two words have none."""
+    return mix((keys[:-2] * np.uint64(3) + keys[1:-1]) * np.uint64(3) + keys[2:])
+
+
+def lowest_runs(keys: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """A row of ``RUNS`` numbers for each line of three words or more: its lowest run of three words in as many orders.
+
+    Each is equal for two lines as often as a run that one of them has is in both (MinHash).
+    """
+    ends = np.cumsum(sizes)
+    runs = np.append(runs_of_three(keys), np.zeros(2, np.uint64))
+    inside = np.ones(len(keys), bool)
+    inside[ends - 1] = inside[ends - 2] = False
+    runs, first = runs[inside], np.cumsum(sizes - 2) - (sizes - 2)
+    orders = [np.uint64((FACTOR * (2 * k + 3)) % 2**64) for k in range(RUNS)]
+    return np.stack([mix(np.minimum.reduceat(runs * x, first) + x) for x in orders], axis=1)
+
+
+def longest_words(keys: np.ndarray, letters: np.ndarray, sizes: np.ndarray, unspaced: np.ndarray,
+                  share: float) -> tuple[np.ndarray, np.ndarray]:
+    """Line and hash of pairs of each line's longest words, or of a word that nearly is the line.
 
     Two lines have one of these in common if the words they share hold all but ``share`` of the letters of
-    either, or all but one word: of the words they share, the longest comes early in both. Equal lengths are
+    either, or all but one word: the two longest words they share come early in both. Equal lengths are
     ordered by hash. In an ``unspaced`` line, runs of three characters stand for words.
     """
-    text = b" ".join(lines)
-    keys, line = word_keys(text), np.repeat(np.arange(len(lines)), sizes)
-    letters = np.diff(np.flatnonzero(np.frombuffer(text + b" ", np.uint8) == 32), prepend=-1) - 1
+    line, keys, letters = np.repeat(np.arange(len(sizes)), sizes), keys.copy(), letters.copy()
     if unspaced.any():
         left = np.cumsum(sizes)[line] - np.arange(len(line))
-        runs = np.flatnonzero(unspaced[line] & (left > 2))
+        at = np.flatnonzero(unspaced[line] & (left > 2))
         letters[unspaced[line]] = 0
-        letters[runs] = 1
-        keys[runs] = mix((keys[runs] * np.uint64(3) + keys[runs + 1]) * np.uint64(3) + keys[runs + 2])
+        letters[at] = 1
+        keys[at] = runs_of_three(keys)[at]
     order = np.lexsort((keys, -letters, line))
     keys, line, letters = keys[order], line[order], letters[order]
     new = np.append(True, (keys[1:] != keys[:-1]) | (line[1:] != line[:-1]))
     keys, line, letters = keys[new], line[new], letters[new]
     first = np.flatnonzero(np.diff(line, prepend=-1))
-    total = np.add.reduceat(letters, first)
-    before = np.cumsum(letters) - letters
+    total, words = np.add.reduceat(letters, first)[line], np.diff(np.append(first, len(line)))[line]
+    before, place = np.cumsum(letters) - letters, np.arange(len(line)) - first[line]
     before -= before[first][line]
-    chosen = before <= np.maximum(share * total, letters[first])[line]
-    ends = np.append(0, np.cumsum(np.bincount(line[chosen], minlength=len(lines))))
-    return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(keys[chosen].view(np.int64)))
+    alone = np.flatnonzero((total - letters <= share * total) | (words <= 2))
+    owners, found = [line[alone]], [mix(keys[alone])]
+    for step in range(1, words.max()):
+        a = np.flatnonzero(place + step < words)
+        b = a + step
+        a, b = (x[(place[b] <= 2) | (before[b] - letters[a] <= share * total[a])] for x in (a, b))
+        owners.append(line[a])
+        found.append(mix(keys[a] * np.uint64(3) + keys[b]))
+    return np.concatenate(owners), np.concatenate(found)
+
+
+def slots_of(lines: list[bytes], sizes: np.ndarray, unspaced: np.ndarray, share: float) -> tuple[np.ndarray, pa.ListArray]:
+    """SimHash of each line, and the slots in which it meets lines that may be alike: 32-bit numbers.
+
+    The first ``RUNS`` slots of a line of ``RUN_WORDS`` words or more come from its runs of three words.
+    """
+    text = b" ".join(lines)
+    keys = word_keys(text)
+    owners, found = [], []
+    if (long := sizes >= RUN_WORDS).any():
+        owners.append(np.repeat(np.flatnonzero(long), RUNS))
+        found.append(lowest_runs(keys[np.repeat(long, sizes)], sizes[long]).ravel())
+    if (short := sizes <= LONGEST_WORDS).any():
+        letters = np.diff(np.flatnonzero(np.frombuffer(text + b" ", np.uint8) == 32), prepend=-1) - 1
+        own = np.repeat(short, sizes)
+        line, pairs = longest_words(keys[own], letters[own], sizes[short], unspaced[short], share)
+        owners.append(np.flatnonzero(short)[line])
+        found.append(pairs)
+    owner, slots = np.concatenate(owners), np.concatenate(found).astype(np.uint32).view(np.int32)
+    ends = np.append(0, np.cumsum(np.bincount(owner, minlength=len(lines))))
+    return simhashes_of(keys, sizes), pa.ListArray.from_arrays(
+        pa.array(ends, pa.int32()), pa.array(slots[np.argsort(owner, kind="stable")]))
 
 
 def line_table(documents: DataFrame, min_chars: int, similarity: float) -> DataFrame:
     """doc_id, number (from 0) and key of every line that is not blank.
 
     The key is a hash of the words, or of the line itself if it has none. Lines of ``min_chars`` or more also have
-    their SimHash, their length and their longest words.
+    their SimHash, their length, their slots and how many of these come from runs of words.
     """
     def scan(batches):
         for batch in chunks(batches, "text", 2 << 20):
@@ -118,26 +173,46 @@ def line_table(documents: DataFrame, min_chars: int, similarity: float) -> DataF
                 at = np.full(len(keys), -1)
                 at[long] = np.arange(len(long))
                 at = pa.array(at, mask=at < 0)
-                bits, size, words = pa.array([], pa.int64()), pa.array([], pa.int32()), pa.array([], pa.list_(pa.int64()))
+                bits, size, slots = pa.array([], pa.int64()), pa.array([], pa.int32()), pa.array([], pa.list_(pa.int32()))
+                runs = pa.array([], pa.int32())
                 if long:
                     spaced, sizes = [b" ".join(x) for x in parts], np.array([len(x) for x in parts])
                     n, unspaced = np.array(chars).T
-                    bits, size = pa.array(simhashes(spaced, sizes).view(np.int64)), pa.array(n, pa.int32())
-                    words = longest_words(spaced, sizes, unspaced > 0, 1 - similarity)
+                    bits, slots = slots_of(spaced, sizes, unspaced > 0, 1 - similarity)
+                    bits, size = pa.array(bits.view(np.int64)), pa.array(n, pa.int32())
+                    runs = pa.array(np.where(sizes >= RUN_WORDS, RUNS, 0), pa.int32())
                 yield pa.RecordBatch.from_pydict({
                     "doc_id": pa.array(owners, pa.int64()), "number": pa.array(numbers, pa.int32()),
-                    "key": hashes(keys).view(np.int64), "bits": bits.take(at), "size": size.take(at), "words": words.take(at)})
+                    "key": hashes(keys).view(np.int64), "bits": bits.take(at), "size": size.take(at),
+                    "slots": slots.take(at), "runs": runs.take(at)})
 
     return (documents.where("doc_id is not null").select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-            .mapInArrow(scan, "doc_id long, number int, key long, bits long, size int, words array<long>"))
+            .mapInArrow(scan, "doc_id long, number int, key long, bits long, size int, slots array<int>, runs int"))
+
+
+def same_start(a: str | list[str], b: str | list[str]) -> int:
+    """How many characters or words both begin with."""
+    low, high = 0, min(len(a), len(b))
+    while low < high:
+        middle = (low + high + 1) // 2
+        if a[low:middle] == b[low:middle]:
+            low = middle
+        else:
+            high = middle - 1
+    return low
+
+
+def trimmed(a: str | list[str], b: str | list[str]) -> tuple[str | list[str], str | list[str]]:
+    """Both without what they begin and end with alike."""
+    same = same_start(a, b)
+    a, b = a[same:], b[same:]
+    same = same_start(a[::-1], b[::-1])
+    return a[:len(a) - same], b[:len(b) - same]
 
 
 def edit_distance(a: str | list[str], b: str | list[str]) -> int:
     """Levenshtein distance in characters or words, a column of the table at a time as bits of a whole number."""
-    same = len(os.path.commonprefix([a, b]))
-    a, b = a[same:], b[same:]
-    same = len(os.path.commonprefix([a[::-1], b[::-1]]))
-    a, b = a[:len(a) - same], b[:len(b) - same]
+    a, b = trimmed(a, b)
     if not a or not b:
         return len(a) + len(b)
     places: dict[str, int] = {}
@@ -161,6 +236,9 @@ def alike(a: str, b: str, similarity: float) -> bool:
     allowed = (1 - similarity) * longer + 1e-9
     if abs(len(a) - len(b)) > allowed:
         return False
+    a, b = trimmed(a, b)
+    if max(len(a), len(b)) <= allowed:
+        return True
     x, y = a.split(" "), b.split(" ")
     # A word that is changed, added or left out costs its characters and a space at most.
     if edit_distance(x, y) * (max(map(len, x + y)) + 1) <= allowed:
@@ -168,67 +246,72 @@ def alike(a: str, b: str, similarity: float) -> bool:
     return edit_distance(a, b) <= allowed
 
 
-def close(slots: np.ndarray, apart: np.ndarray, a: np.ndarray, b: np.ndarray, similarity: float) -> np.ndarray:
-    """Whether lines of ``a`` and ``b`` characters that meet in a slot are worth comparing, by the bits that set them apart."""
-    shorter, longer = np.minimum(a, b), np.maximum(a, b)
-    limit = np.where(slots >= 0, MAX_BITS, np.clip(BITS_BY_LENGTH // shorter, LONG_BITS, SHORT_BITS))
-    return (np.bitwise_count(apart.view(np.uint64)) <= limit) & (longer - shorter <= (1 - similarity) * longer + 1e-9)
+def meetings(table: pa.Table, similarity: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Pairs of rows (bits, size, slot, earlier; in order of slot) of one slot that are worth comparing, by parts.
+
+    These are pairs whose lengths and SimHashes allow it and that have no ``earlier`` slot in common.
+    """
+    slots, bits, size = table["slot"].to_numpy(), table["bits"].to_numpy(), table["size"].to_numpy()
+    lists = table["earlier"].combine_chunks()
+    counts = lists.value_lengths().to_numpy()
+    # What fills a row up differs from all slots and from other rows.
+    earlier = np.repeat((np.arange(len(slots)) + (1 << 32))[:, None], RUNS, axis=1)
+    row = np.repeat(np.arange(len(slots)), counts)
+    earlier[row, np.arange(len(row)) - np.repeat(np.cumsum(counts) - counts, counts)] = lists.flatten().to_numpy()
+    step, a = 1, np.arange(len(slots))
+    while (a := a[a + step < len(slots)]).size:
+        a = a[slots[a] == slots[a + step]]
+        shorter, longer = np.minimum(size[a], size[a + step]), np.maximum(size[a], size[a + step])
+        limit = np.clip(BITS_BY_LENGTH // shorter, LONG_BITS, SHORT_BITS)
+        near = a[(np.bitwise_count((bits[a] ^ bits[a + step]).view(np.uint64)) <= limit)
+                 & (longer - shorter <= (1 - similarity) * longer + 1e-9)]
+        near = near[(earlier[near] != earlier[near + step]).all(axis=1)]
+        yield near, near + step
+        step += 1
 
 
 def with_partner(table: pa.Table, similarity: float) -> pa.Table:
-    """Rows (key, bits, size, slot) that have another one of their slot to be compared with."""
-    slots = table["slot"].to_numpy()
-    order = np.argsort(slots, kind="stable")
-    slots, bits, size = slots[order], table["bits"].to_numpy()[order], table["size"].to_numpy()[order]
-    near, step, left = np.zeros(len(slots), bool), 1, np.arange(len(slots))
-    while (left := left[left + step < len(slots)]).size:
-        left = left[slots[left] == slots[left + step]]
-        pair = left[close(slots[left], bits[left] ^ bits[left + step], size[left], size[left + step], similarity)]
-        near[pair] = near[pair + step] = True
-        step += 1
-    return table.take(pa.array(order[near]))
+    """Rows that have another one of their slot to be compared with."""
+    table, near = table.sort_by("slot"), np.zeros(len(table), bool)
+    for a, b in meetings(table, similarity):
+        near[a] = near[b] = True
+    return table.filter(pa.array(near))
 
 
 def links(table: pa.Table, similarity: float) -> pa.Table:
-    """Edges that connect the alike lines of each slot, from rows (key, bits, size, slot, line).
+    """Edges that connect the alike lines of each slot, from rows (key, bits, size, slot, earlier, line).
 
-    A pair is only compared in the first block that its fingerprints share, and while its lines are in
-    different sets, so lines that are all alike cost few comparisons each. Lines that only a long word brought
-    together are compared by character if their common words hold half the letters of the longer one.
+    A pair is only compared while its lines are in different sets, so lines that are all alike cost few
+    comparisons each, and by character only if common words hold half the letters of the longer line.
     """
-    slots = table["slot"].to_numpy()
-    order = np.argsort(slots, kind="stable")
-    slots, keys, bits, size = slots[order], *(table[c].to_numpy()[order] for c in ("key", "bits", "size"))
-    lines = table["line"].take(pa.array(order)).to_pylist()
+    table = table.sort_by([("slot", "ascending"), ("key", "ascending")])
+    slots, keys = table["slot"].to_numpy(), table["key"].to_numpy()
+    # A repeated document brings its lines again.
+    table = table.filter(pa.array(np.append(True, (slots[1:] != slots[:-1]) | (keys[1:] != keys[:-1]))[:len(keys)]))
+    keys, first, line = np.unique(table["key"].to_numpy(), return_index=True, return_inverse=True)
+    lines = table["line"].take(pa.array(first)).to_pylist()
     bags: dict[int, set[bytes]] = {}
 
     def bag(i: int) -> set[bytes]:
-        if keys[i] not in bags:
-            bags[keys[i]] = set(features(lines[i].encode()))
-        return bags[keys[i]]
+        if i not in bags:
+            bags[i] = set(features(lines[i].encode()))
+        return bags[i]
 
     def related(i: int, j: int) -> bool:
         a, b = bag(i), bag(j)
         return 2 * sum(map(len, a & b)) >= max(sum(map(len, a)), sum(map(len, b)))
 
-    edges, different = [], set()
-    starts = np.flatnonzero(np.append(True, slots[1:] != slots[:-1])) if len(slots) else np.zeros(0, int)
-    for start, end in zip(starts.tolist(), [*starts[1:].tolist(), len(keys)]):
-        member, slot = np.arange(end - start), slots[start]  # of which set
-        for i in range(start + 1, end):
-            apart = bits[start:i] ^ bits[i]
-            near = close(slot, apart, size[start:i], size[i], similarity)
-            for block in range(slot % BLOCKS if slot >= 0 else 0):  # pairs that an earlier block has in common
-                near &= apart >> 16 * block & 0xFFFF != 0
-            for j in np.flatnonzero(near).tolist():
-                if member[j] == member[i - start] or (pair := tuple(sorted((keys[start + j], keys[i])))) in different:
-                    continue
-                if (slot >= 0 or related(start + j, i)) and alike(lines[start + j], lines[i], similarity):
-                    edges.append(pair)
-                    member[member == member[i - start]] = member[j]
-                else:
-                    different.add(pair)
-    a, b = zip(*edges) if edges else ((), ())
+    sets, edges, different = Forest(len(keys)), [], set()
+    for a, b in meetings(table, similarity):
+        a, b = line[a], line[b]
+        apart = sets.roots(a) != sets.roots(b)
+        pairs = set(zip(np.minimum(a, b)[apart].tolist(), np.maximum(a, b)[apart].tolist())) - different
+        found = [(i, j) for i, j in pairs if related(i, j) and alike(lines[i], lines[j], similarity)]
+        different |= pairs.difference(found)
+        if found:
+            edges.append(np.array(found))
+            sets.join(*edges[-1].T)
+    a, b = keys[np.concatenate(edges)].T if edges else (keys[:0], keys[:0])
     return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
 
 
@@ -247,7 +330,7 @@ def split_slots(slots: DataFrame, folder: str, largest: int) -> DataFrame:
     pair = F.xxhash64("slot", F.least("own", "other"), F.greatest("own", "other")).bitwiseOR(F.lit(-1 << 63))
     return (slots.join(large, "slot", "left").withColumn("parts", parts).withColumn("own", own)
             .withColumn("other", F.explode(F.expr("sequence(0L, parts - 1L)")))
-            .select("key", "bits", "size", F.when(F.col("parts") == 1, F.col("slot")).otherwise(pair).alias("slot")))
+            .withColumn("slot", F.when(F.col("parts") == 1, F.col("slot")).otherwise(pair)).select(slots.columns))
 
 
 def repeated_lines(documents: DataFrame, min_chars: int = 9, similarity: float = 0.8,
@@ -255,42 +338,50 @@ def repeated_lines(documents: DataFrame, min_chars: int = 9, similarity: float =
     """Lines to remove so that one of each connected group of alike lines is left: doc_id, numbers.
 
     Lines are alike if their words are equal, or if both have ``min_chars`` characters or more and their edit
-    similarity is ``similarity`` or more. Of those, lines are compared whose SimHashes are at most 3 bits apart, and
-    lines that share one of their longest words (see ``longest_words``) and are at most 16 bits apart, or up to 34 if short.
-    The one that stays is the first by doc_id and number. At most about ``2 * largest`` lines are compared at once.
+    similarity is ``similarity`` or more. Of those, lines are compared that share two of their longest words (up to 15
+    words, see ``longest_words``) or one of their lowest runs of three words (from 12 words, see ``lowest_runs``), and whose
+    SimHashes are at most 16 bits apart, or up to 34 if short. The one that stays is the first by doc_id and number.
+    At most about ``2 * largest`` lines are compared at once.
     """
     spark = documents.sparkSession
     folder = scratch_dir(spark, "lines")
     line_table(documents, min_chars, similarity).write.parquet(f"{folder}/all")
     every = spark.read.parquet(f"{folder}/all")
-    (every.groupBy("key", "bits", "size").agg(F.min(F.struct("doc_id", "number", "words")).alias("first"), F.count("*").alias("n"))
-     .select("key", "bits", "size", "n", F.struct("first.doc_id", "first.number").alias("first"), "first.words")
+    (every.groupBy("key", "bits", "size").agg(F.min(F.struct("doc_id", "number", "slots", "runs")).alias("first"), F.count("*").alias("n"))
+     .select("key", "bits", "size", "n", F.struct("first.doc_id", "first.number").alias("first"), "first.slots", "first.runs")
      .write.parquet(f"{folder}/distinct"))
     distinct = spark.read.parquet(f"{folder}/distinct")
     shards = distinct.count() // shard_rows + 1
-    # Slots of fingerprint blocks are small numbers, those of words are negative.
-    blocks_of = F.array(*(F.shiftrightunsigned("bits", 16 * k).bitwiseAND(0xFFFF) * BLOCKS + k for k in range(BLOCKS)))
-    words_of = F.transform("words", lambda x: x.bitwiseOR(F.lit(-1 << 63)))
-    slots = split_slots(distinct.where("bits is not null").select(
-        "key", "bits", "size", F.explode(F.concat(blocks_of, words_of)).alias("slot")), folder, largest)
-    shard = F.pmod(F.xxhash64("slot"), F.lit(shards * 2 * BLOCKS))
-    (slots.groupBy(shard).applyInArrow(lambda table: with_partner(table, similarity), "key long, bits long, size int, slot long")
+    # Lines that share several runs are compared in the first of these slots only.
+    earlier = F.when(F.col("at") < F.col("runs"), F.slice("slots", F.lit(1), F.col("at"))).otherwise(F.array().cast("array<int>"))
+    slots = split_slots(distinct.where("bits is not null").select("*", F.posexplode("slots").alias("at", "slot")).select(
+        "key", "bits", "size", F.col("slot").cast("long"), earlier.alias("earlier")), folder, largest)
+    shard = F.pmod(F.xxhash64("slot"), F.lit(shards * 8))
+    (slots.groupBy(shard).applyInArrow(lambda table: with_partner(table, similarity),
+                                       "key long, bits long, size int, slot long, earlier array<int>")
      .write.parquet(f"{folder}/near"))
     near = spark.read.parquet(f"{folder}/near")
 
     def fetch(batches):
-        for batch in batches:
-            rows = [(key, b" ".join(normal(data.split(b"\n")[number])).decode("utf-8", "replace"))
-                    for data, wanted in zip(as_bytes(batch["text"]), batch["wanted"].to_pylist())
-                    for key, number in ((x["key"], x["number"]) for x in wanted)]
-            yield pa.RecordBatch.from_arrays([pa.array(x) for x in zip(*rows)], ["key", "line"])
-
-    wanted = (distinct.join(near.select("key").distinct(), "key", "left_semi")
-              .groupBy("first.doc_id").agg(F.collect_list(F.struct("key", "first.number")).alias("wanted")))
+        for batch in chunks(batches, "text", 2 << 20):
+            rows, sizes = batch["wanted"].flatten(), batch["wanted"].value_lengths().to_pylist()
+            numbers, lines = iter(rows.field("number").to_pylist()), []
+            for data, n in zip(as_bytes(batch["text"]), sizes):
+                own, known = data.split(b"\n"), {}
+                for number in islice(numbers, n):
+                    if number not in known:  # another document of this doc_id may have fewer lines
+                        known[number] = b" ".join(normal(own[number])) if number < len(own) else b""
+                    lines.append(known[number])
+            same = pa.array(hashes(lines).view(np.int64) == rows.field("key").to_numpy())
+            text = pa.array([x.decode("utf-8", "replace") for x in lines], pa.string())
+            names = ["key", "bits", "size", "slot", "earlier"]
+            yield pa.RecordBatch.from_arrays([*(rows.field(x) for x in names), text], [*names, "line"]).filter(same)
+
+    wanted = (near.join(distinct.select("key", "first"), "key").groupBy("first.doc_id")
+              .agg(F.collect_list(F.struct("key", "first.number", "bits", "size", "slot", "earlier")).alias("wanted")))
     lines = (documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).join(wanted, "doc_id")
-             .select("text", "wanted").mapInArrow(fetch, "key long, line string").dropDuplicates(["key"]))
-    edges = near.join(lines, "key").groupBy(shard).applyInArrow(
-        lambda table: links(table, similarity), "a long, b long")
+             .select("text", "wanted").mapInArrow(fetch, "key long, bits long, size int, slot long, earlier array<int>, line string"))
+    edges = lines.groupBy(shard).applyInArrow(lambda table: links(table, similarity), "a long, b long")
     groups = connected_components(edges).select(F.col("id").alias("key"), "component_id")
     known = distinct.join(groups, "key", "left").withColumn("grp", F.coalesce("component_id", "key"))
     kept = known.where("component_id is not null").groupBy("grp").agg(F.min("first").alias("kept"))

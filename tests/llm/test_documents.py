@@ -6,6 +6,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 from pyspark.sql import functions as F
@@ -263,3 +264,15 @@ def test_nearly_all_changed_lines_are_found_at_every_length(spark, largest):
     texts = [b for _, b in sorted(rows)]
     alone = {i for i, a in sorted(rows) if not any(a is not b and lines.alike(a, b, 0.8) for b in texts)}
     assert not gone & alone
+
+
+def test_lines_that_share_several_slots_are_compared_in_the_first():
+    table = pa.table({"bits": [5, 5, 5, 5], "size": pa.array([90] * 4, pa.int32()), "slot": [1, 1, 2, 2],
+                      "earlier": pa.array([[], [], [1], [1]], pa.list_(pa.int32()))})
+    assert [(a.tolist(), b.tolist()) for a, b in lines.meetings(table, 0.8) if len(a)] == [([0], [1])]
+
+
+def test_repeated_lines_of_documents_that_share_a_doc_id(spark):
+    line = "one line of many words that two documents of other ids nearly have in common"
+    docs = spark.createDataFrame([(1, f"short\nown\n{line}"), (1, "short"), (2, f"{line}s")], "doc_id long, text string")
+    assert {(r.doc_id, r.text) for r in lines.without_repeated_lines(docs).collect() if r.doc_id == 2} == {(2, "")}
