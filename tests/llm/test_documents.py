@@ -276,3 +276,9 @@ def test_repeated_lines_of_documents_that_share_a_doc_id(spark):
     line = "one line of many words that two documents of other ids nearly have in common"
     docs = spark.createDataFrame([(1, f"short\nown\n{line}"), (1, "short"), (2, f"{line}s")], "doc_id long, text string")
     assert {(r.doc_id, r.text) for r in lines.without_repeated_lines(docs).collect() if r.doc_id == 2} == {(2, "")}
+
+
+def test_smoothing_weights_come_from_texts_of_every_length(spark):
+    docs = spark.createDataFrame([(1, "left right " * 30_000)], "doc_id long, text string")
+    (row,) = language_model.score(docs, F.lit(True)).collect()
+    assert -1000 < row.score < 0  # -7500 with equal weights: each word is certain after the other, but half as likely alone
