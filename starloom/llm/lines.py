@@ -20,8 +20,8 @@ from starloom.session import scratch_dir
 #: Bits that lines to be compared may be apart: 900 by their length, within these limits. A changed word moves more bits
 #: of a short line.
 BITS_BY_LENGTH, LONG_BITS, SHORT_BITS = 900, 16, 34
-#: Lines of 12 words or more meet by runs of three words, lines of up to 15 by their longest words.
-RUN_WORDS, LONGEST_WORDS = 12, 15
+#: Lines of 12 words or more meet by runs of three words, lines of up to 24 by their longest words.
+RUN_WORDS, LONGEST_WORDS = 12, 24
 #: How many runs of three words stand for a line.
 RUNS = 8
 #: An odd number; a word's hash sums its bytes times the powers of it.
@@ -338,7 +338,7 @@ def repeated_lines(documents: DataFrame, min_chars: int = 9, similarity: float =
     """Lines to remove so that one of each connected group of alike lines is left: doc_id, numbers.
 
     Lines are alike if their words are equal, or if both have ``min_chars`` characters or more and their edit
-    similarity is ``similarity`` or more. Of those, lines are compared that share two of their longest words (up to 15
+    similarity is ``similarity`` or more. Of those, lines are compared that share two of their longest words (up to 24
     words, see ``longest_words``) or one of their lowest runs of three words (from 12 words, see ``lowest_runs``), and whose
     SimHashes are at most 16 bits apart, or up to 34 if short. The one that stays is the first by doc_id and number.
     At most about ``2 * largest`` lines are compared at once.
