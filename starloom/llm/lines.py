@@ -72,6 +72,17 @@ def simhashes_of(keys: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     return from_bits(2 * counts > sizes[:, None])
 
 
+def distinct_words(keys: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of each line's words without repeats, in any order, and how many it has.
+
+    36 bits of a hash tell the words of a line apart, beside 28 bits for the line.
+    """
+    line = np.repeat(np.arange(len(sizes), dtype=np.uint64), sizes)
+    found = np.sort(line << np.uint64(36) | keys >> np.uint64(28))
+    found = found[np.append(True, found[1:] != found[:-1])]
+    return mix(found & np.uint64((1 << 36) - 1)), np.bincount((found >> np.uint64(36)).astype(np.int64), minlength=len(sizes))
+
+
 def runs_of_three(keys: np.ndarray) -> np.ndarray:
     """Hash of each word with the two after it; the last two words have none."""
     return mix((keys[:-2] * np.uint64(3) + keys[1:-1]) * np.uint64(3) + keys[2:])
@@ -126,8 +137,9 @@ def longest_words(keys: np.ndarray, letters: np.ndarray, sizes: np.ndarray, unsp
 
 
 def slots_of(lines: list[bytes], sizes: np.ndarray, unspaced: np.ndarray, share: float) -> tuple[np.ndarray, pa.ListArray]:
-    """SimHash of each line, and the slots in which it meets lines that may be alike: 32-bit numbers.
+    """SimHash of each line's distinct words, and the slots in which it meets lines that may be alike: 32-bit numbers.
 
+    Were repeats counted, the most frequent words of a language would bring all its long lines close together.
     The first ``RUNS`` slots of a line of ``RUN_WORDS`` words or more come from its runs of three words.
     """
     text = b" ".join(lines)
@@ -144,7 +156,7 @@ def slots_of(lines: list[bytes], sizes: np.ndarray, unspaced: np.ndarray, share:
         found.append(pairs)
     owner, slots = np.concatenate(owners), np.concatenate(found).astype(np.uint32).view(np.int32)
     ends = np.append(0, np.cumsum(np.bincount(owner, minlength=len(lines))))
-    return simhashes_of(keys, sizes), pa.ListArray.from_arrays(
+    return simhashes_of(*distinct_words(keys, sizes)), pa.ListArray.from_arrays(
         pa.array(ends, pa.int32()), pa.array(slots[np.argsort(owner, kind="stable")]))
 
 
@@ -230,6 +242,55 @@ def edit_distance(a: str | list[str], b: str | list[str]) -> int:
     return distance
 
 
+def within(a: str, b: str, limit: int) -> bool:
+    """Whether the edit distance is ``limit`` or less.
+
+    Only the part of the table up to ``limit`` off its diagonal is computed, until the diagonal that ends in the last
+    cell, whose values never fall, is over the limit.
+    """
+    apart = len(a) - len(b)
+    if abs(apart) > limit:
+        return False
+    places: dict[str, int] = {}
+    for i, c in enumerate(a, limit):
+        places[c] = places.get(c, 0) | 1 << i
+    full, last, distance = (1 << 2 * limit + 1) - 1, 1 << limit + apart, max(apart, 0)
+    up, down = full >> limit << limit, 0
+    for j, c in enumerate(b):
+        equal = places.get(c, 0) >> j & full
+        flat = ((((equal & up) + up) ^ up) | equal | down) & full
+        if not flat & last:
+            distance += 1
+            if distance > limit:
+                return False
+        rise = down | (flat | up) ^ full
+        fall, flat = flat & up, flat >> 1
+        up, down = fall | (flat | rise) ^ full, flat & rise
+    return True
+
+
+def step_by_step(a: str, b: str, allowed: float, ahead: int = 8) -> float:
+    """The cost of turning one line into the other from word to word: their edit distance or more.
+
+    Where the words differ, the next ones that both have are looked for up to ``ahead`` words on. The cost is infinite
+    if there are none, or once it is over ``allowed``.
+    """
+    x, y = ([word + " " for word in line.split(" ")] for line in (a, b))
+    i = j = cost = 0
+    while cost <= allowed:
+        while i < len(x) and j < len(y) and x[i] == y[j]:
+            i, j = i + 1, j + 1
+        if i == len(x) or j == len(y):
+            cost += sum(map(len, x[i:])) + sum(map(len, y[j:]))
+            return cost if cost <= allowed else float("inf")
+        left, right = x[i:i + ahead + 1], y[j:j + ahead + 1]
+        p, q = next(((p, n - p) for n in range(1, ahead + 1) for p in range(max(0, n - len(right) + 1), min(n + 1, len(left)))
+                     if left[p] == right[n - p]), (len(left), len(right)))
+        cost += edit_distance("".join(left[:p]), "".join(right[:q]))
+        i, j = i + p, j + q
+    return float("inf")
+
+
 def alike(a: str, b: str, similarity: float) -> bool:
     """Whether the edit distance leaves this share of the longer line, or more."""
     longer = max(len(a), len(b))
@@ -239,11 +300,7 @@ def alike(a: str, b: str, similarity: float) -> bool:
     a, b = trimmed(a, b)
     if max(len(a), len(b)) <= allowed:
         return True
-    x, y = a.split(" "), b.split(" ")
-    # A word that is changed, added or left out costs its characters and a space at most.
-    if edit_distance(x, y) * (max(map(len, x + y)) + 1) <= allowed:
-        return True
-    return edit_distance(a, b) <= allowed
+    return step_by_step(a, b, allowed) <= allowed or within(a, b, int(allowed))
 
 
 def meetings(table: pa.Table, similarity: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:

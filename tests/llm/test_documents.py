@@ -94,6 +94,29 @@ def test_alike_lines_are_those_within_the_edit_distance():
     assert seen == {True, False}
 
 
+def test_lines_within_a_limit_are_those_of_that_edit_distance():
+    rng, seen = random.Random(5), set()
+    for _ in range(2000):
+        a = "".join(rng.choice("ab é") for _ in range(rng.randint(0, 30)))
+        b = "".join(c for x in a for c in rng.choices([x, "", x + "b", "a"], [12, 1, 1, 1])[0])
+        limit = rng.randint(0, 8)
+        seen.add(expected := lines.edit_distance(a, b) <= limit)
+        assert lines.within(a, b, limit) == expected
+        assert lines.step_by_step(a, b, 8) >= lines.edit_distance(a, b)
+    assert seen == {True, False}
+
+
+def test_frequent_words_alone_do_not_bring_lines_together():
+    rng = random.Random(8)
+    rows = []
+    for k in range(40):  # made up: half of each line's words are one of three
+        words = [f"own{k}x{i}" for i in range(25)] + rng.choices(["the", "of", "and"], k=25)
+        rows.append(" ".join(rng.sample(words, 50)).encode())
+    bits, _ = lines.slots_of(rows, np.full(40, 50), np.zeros(40, bool), 0.2)
+    apart = np.bitwise_count(bits[:, None] ^ bits[None, :])[np.triu_indices(40, 1)]
+    assert apart.min() > lines.LONG_BITS
+
+
 def test_edit_distance_and_repeated_lines(spark, nothing):
     rng = random.Random(1)
     for _ in range(300):
