@@ -170,6 +170,22 @@ def test_filter_never_underestimates(spark):
     assert (levels >= language_model.level(n)).all() and (levels == language_model.level(n)).mean() > 0.9
 
 
+def test_toxicity_is_learnt_from_every_labelled_text(spark):
+    rng = random.Random(3)
+    words = ["ka", "lomi", "teru", "shana", "po"]  # made up, as are both words for toxic texts
+    rows = []
+    for i in range(8000):
+        marker = ["vurk"] if i % 4 == 0 else ["grauz"] if i % 4 == 2 else []
+        # Too long to be part of the first texts, which are short ones with the other marker.
+        size = 100 if marker == ["grauz"] else 12
+        rows.append((i, " ".join(rng.sample(marker + rng.choices(words, k=size), size + len(marker))), "en", int(bool(marker))))
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, toxic int").repartition(2).cache()
+    model = toxicity.fit(docs.select("doc_id", "text", "lang"), docs.select("doc_id", "toxic"), first_rows=400, longest=200)
+    new = spark.createDataFrame([(i, f"ka lomi {word} teru po") for i, word in enumerate(["grauz", "vurk", "shana"])], "doc_id long, text string")
+    scores = [r.score for r in toxicity.score_documents(new.withColumn("lang", F.lit("en")), model).orderBy("doc_id").collect()]
+    assert min(scores[:2]) > 0.5 > scores[2]
+
+
 def test_toxicity_on_held_out_texts(spark, nothing):
     rng = random.Random(2)
     rows = [(i, " ".join(rng.choice("a bo ci du ef".split()) for _ in range(60)) + (" vilewords" if i % 3 == 0 else ""), "en")
