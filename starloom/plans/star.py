@@ -142,7 +142,12 @@ class Star:
 
 
 def build_star(sources: Sources) -> Star:
-    """All star tables from the extracted sources; plans are built when first used."""
+    """All star tables from the extracted sources; plans are built when first used.
+
+    Customers and products come out of a shuffle of their own (``rebalance``), so adaptive execution knows their size
+    before a report joins them to the fact. It broadcasts a small one, and the fact isn't dealt out by product, which
+    would put a popular product's lines into one task. With a large one it can split such a product.
+    """
     memo: dict[str, DataFrame] = {}
 
     def orders() -> DataFrame:
@@ -153,9 +158,9 @@ def build_star(sources: Sources) -> Star:
     return Star(
         dates_cover_fact=True,
         date=lambda: dim_date(orders()),
-        customers=lambda: dim_customers(consolidation.consolidate_customers(sources)),
+        customers=lambda: dim_customers(consolidation.consolidate_customers(sources)).hint("rebalance"),
         products=lambda: dim_products(consolidation.consolidate_products(sources),
-                                      sources.primary["categories"]),
+                                      sources.primary["categories"]).hint("rebalance"),
         employees=lambda: dim_employees(sources.primary["employees"]),
         shippers=lambda: dim_shippers(sources.primary["shippers"]),
         suppliers=lambda: dim_suppliers(consolidation.consolidate_suppliers(sources)),
