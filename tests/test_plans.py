@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from starloom import jobs
-from starloom.plans import reports
+from starloom.plans import reports, upsert
 from starloom.plans.star import build_star
 from tests.helpers import D, make_sources, ts
 
@@ -55,3 +55,12 @@ def test_lines_of_a_popular_product_are_not_gathered_in_one_task(spark):
             spark.conf.set(f"spark.sql.{k}", v)
     assert rows["P1"] == (60, D("120")) and rows["P2"] == (2, D("4")) and len(rows) == 51
     assert "SortMergeJoin(skew=true) [ProductID#" in final
+
+
+def test_a_merge_compares_keys_with_one_shuffle(spark):
+    # Made-up rows: key 1 stays, 2 changes, 3 vanishes, the null key is new.
+    old = spark.createDataFrame([(1, "a"), (1, "b"), (2, "c"), (3, "d")], "k int, v string")
+    new = spark.createDataFrame([(1, "b"), (1, "a"), (2, None), (None, "e")], "k int, v string")
+    changes = upsert.key_changes(old, new, ["k"])
+    assert _plan(changes).count("Exchange hashpartitioning") == 1
+    assert {r["_k"]: r["Change"] for r in changes.collect()} == {1: "Unchanged", 2: "Updated", 3: "Deleted", None: "Inserted"}
