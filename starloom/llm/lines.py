@@ -24,6 +24,8 @@ BITS_BY_LENGTH, LONG_BITS, SHORT_BITS = 900, 16, 34
 RUN_WORDS, LONGEST_WORDS = 12, 24
 #: How many runs of three words stand for a line.
 RUNS = 8
+#: Lines whose common words hold this share of the letters are often alike word by word; others hardly ever are.
+MOSTLY_SHARED = 0.75
 #: An odd number; a word's hash sums its bytes times the powers of it.
 FACTOR = 0x9E3779B97F4A7C15
 #: A UTF-8 character of a script that puts no spaces between words: Chinese, Japanese, Thai, Lao, Burmese, Khmer.
@@ -291,8 +293,12 @@ def step_by_step(a: str, b: str, allowed: float, ahead: int = 8) -> float:
     return float("inf")
 
 
-def alike(a: str, b: str, similarity: float) -> bool:
-    """Whether the edit distance leaves this share of the longer line, or more."""
+def alike(a: str, b: str, similarity: float, by_word: bool = True) -> bool:
+    """Whether the edit distance leaves this share of the longer line, or more.
+
+    ``by_word`` first tries to get there from word to word. That is quicker for lines with few changes and wasted on
+    others; the answer is the same.
+    """
     longer = max(len(a), len(b))
     allowed = (1 - similarity) * longer + 1e-9
     if abs(len(a) - len(b)) > allowed:
@@ -300,7 +306,7 @@ def alike(a: str, b: str, similarity: float) -> bool:
     a, b = trimmed(a, b)
     if max(len(a), len(b)) <= allowed:
         return True
-    return step_by_step(a, b, allowed) <= allowed or within(a, b, int(allowed))
+    return by_word and step_by_step(a, b, allowed) <= allowed or within(a, b, int(allowed))
 
 
 def meetings(table: pa.Table, similarity: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -347,23 +353,25 @@ def links(table: pa.Table, similarity: float) -> pa.Table:
     table = table.filter(pa.array(np.append(True, (slots[1:] != slots[:-1]) | (keys[1:] != keys[:-1]))[:len(keys)]))
     keys, first, line = np.unique(table["key"].to_numpy(), return_index=True, return_inverse=True)
     lines = table["line"].take(pa.array(first)).to_pylist()
-    bags: dict[int, set[bytes]] = {}
+    bags: dict[int, tuple[set[bytes], int]] = {}
 
-    def bag(i: int) -> set[bytes]:
+    def bag(i: int) -> tuple[set[bytes], int]:
         if i not in bags:
-            bags[i] = set(features(lines[i].encode()))
+            words = set(features(lines[i].encode()))
+            bags[i] = words, sum(map(len, words))
         return bags[i]
 
-    def related(i: int, j: int) -> bool:
-        a, b = bag(i), bag(j)
-        return 2 * sum(map(len, a & b)) >= max(sum(map(len, a)), sum(map(len, b)))
+    def same(i: int, j: int) -> bool:
+        (a, m), (b, n) = bag(i), bag(j)
+        shared, longer = sum(map(len, a & b)), max(m, n)
+        return 2 * shared >= longer and alike(lines[i], lines[j], similarity, shared >= MOSTLY_SHARED * longer)
 
     sets, edges, different = Forest(len(keys)), [], set()
     for a, b in meetings(table, similarity):
         a, b = line[a], line[b]
         apart = sets.roots(a) != sets.roots(b)
         pairs = set(zip(np.minimum(a, b)[apart].tolist(), np.maximum(a, b)[apart].tolist())) - different
-        found = [(i, j) for i, j in pairs if related(i, j) and alike(lines[i], lines[j], similarity)]
+        found = [(i, j) for i, j in pairs if same(i, j)]
         different |= pairs.difference(found)
         if found:
             edges.append(np.array(found))

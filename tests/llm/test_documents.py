@@ -106,6 +106,22 @@ def test_lines_within_a_limit_are_those_of_that_edit_distance():
     assert seen == {True, False}
 
 
+def test_lines_that_share_only_a_passage_are_not_compared_word_by_word(monkeypatch):
+    rng, tried = random.Random(9), []
+    by_word = lines.step_by_step
+    monkeypatch.setattr(lines, "step_by_step", lambda a, b, allowed: tried.append((a, b)) or by_word(a, b, allowed))
+    word = lambda: "".join(rng.choices("aeioukmnst", k=6))
+    passage = [word() for _ in range(30)]  # made up, as are all words here
+    rows = [" ".join([word() for _ in range(20)] + passage + [word()]) for _ in range(12)]
+    rows.append(rows[0].replace(passage[3], "changed").replace(passage[20], "too"))
+    n = len(rows)
+    table = pa.table({"key": pa.array(range(n), pa.int64()), "bits": pa.array([0] * n, pa.int64()),
+                      "size": pa.array([len(x) for x in rows], pa.int32()), "slot": pa.array([1] * n, pa.int64()),
+                      "earlier": pa.array([[]] * n, pa.list_(pa.int32())), "line": rows})
+    assert [set(x.values()) for x in lines.links(table, 0.8).to_pylist()] == [{0, n - 1}]
+    assert len(tried) == 1
+
+
 def test_frequent_words_alone_do_not_bring_lines_together():
     rng = random.Random(8)
     rows = []
